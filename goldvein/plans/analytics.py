@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from goldvein import functions as G
 from goldvein.operators.ranking import magnitude, order_by_measure, top_n
+from goldvein.plans.gold import star_sql
 from goldvein.plans.silver import DEFAULT_AS_OF
 
 
@@ -291,3 +292,167 @@ def category_share(fact: DataFrame, prod: DataFrame) -> DataFrame:
     return (out.select("category", "total_sales", "overall_sales",
                        G.percent_text("total_sales", "overall_sales").alias("percentage_of_sales"))
             .orderBy(*order_by_measure("total_sales", ["category"], False)))
+
+
+# ------------------------------------------------------------------------
+# Independent DuckDB statements of the questions above, over the raw feeds.
+# Sums are cast back to bigint; rankings break ties as the Spark code does.
+
+_AS_OF = f"date '{DEFAULT_AS_OF.isoformat()}'"
+
+DISTINCT_COUNTRIES_SQL = star_sql("select distinct country from dim_customers")
+
+PRODUCT_HIERARCHY_SQL = star_sql("""
+select distinct category, subcategory, product_name from dim_products
+order by category nulls first, subcategory nulls first, product_name nulls first""")
+
+ORDER_DATE_SPAN_SQL = star_sql("""
+select min(order_date) as first_order_date, max(order_date) as last_order_date,
+  cast(year(max(order_date)) - year(min(order_date)) as integer) as orderdt_ranges_years,
+  cast(12 * (year(max(order_date)) - year(min(order_date))) + month(max(order_date)) - month(min(order_date))
+    as integer) as orderdt_ranges_months
+from fact_sales""")
+
+CUSTOMER_AGE_SPAN_SQL = star_sql(f"""
+select min(birthdate) as oldest_birthdate, max(birthdate) as youngest_birthdate,
+  cast(year(max(birthdate)) - year(min(birthdate)) as integer) as customers_age_range,
+  cast(year({_AS_OF}) - year(min(birthdate)) as integer) as oldest_age,
+  cast(year({_AS_OF}) - year(max(birthdate)) as integer) as youngest_age
+from dim_customers""")
+
+SALES_TOTALS_SQL = star_sql("""
+select cast(sum(sales_amount) as bigint) as total_sales, cast(sum(quantity) as bigint) as total_quantity,
+  cast(sum(price) // count(price) as bigint) as avg_price, count(distinct order_number) as total_orders
+from fact_sales""")
+
+PRODUCT_COUNT_SQL = star_sql("select count(product_name) as total_products from dim_products")
+
+CUSTOMER_COUNT_SQL = star_sql("select count(customer_key) as total_customers from dim_customers")
+
+ORDERING_CUSTOMER_COUNT_SQL = star_sql("select count(distinct customer_key) as total_customers from fact_sales")
+
+KPI_SUMMARY_SQL = star_sql("""
+select measure_name, measure_value from (
+  select 0 as pos, 'Total Sales' as measure_name, cast(sum(sales_amount) as bigint) as measure_value from fact_sales
+  union all select 1, 'Total Quantity', cast(sum(quantity) as bigint) from fact_sales
+  union all select 2, 'Average Price', cast(sum(price) // count(price) as bigint) from fact_sales
+  union all select 3, 'Total Orders', count(distinct order_number) from fact_sales
+  union all select 4, 'Total Products', count(product_name) from dim_products
+  union all select 5, 'Total Customers', count(customer_key) from dim_customers
+  union all select 6, 'Total Customers that Order', count(distinct customer_key) from fact_sales) kpis
+order by pos""")
+
+CUSTOMERS_BY_COUNTRY_SQL = star_sql("""
+select country, count(*) as total_customers from dim_customers group by country
+order by total_customers desc, country nulls first""")
+
+CUSTOMERS_BY_GENDER_SQL = star_sql("""
+select gender, count(*) as total_customers from dim_customers group by gender
+order by total_customers desc, gender nulls first""")
+
+PRODUCTS_BY_CATEGORY_SQL = star_sql("""
+select category, count(*) as total_products from dim_products group by category
+order by total_products desc, category nulls first""")
+
+AVG_COST_BY_CATEGORY_SQL = star_sql("""
+select category, cast(sum(product_cost) // count(product_cost) as bigint) as avg_cost from dim_products
+group by category order by avg_cost desc nulls last, category nulls first""")
+
+REVENUE_BY_CATEGORY_SQL = star_sql("""
+select p.category, cast(sum(f.sales_amount) as bigint) as total_revenue
+from fact_sales f left join dim_products p on f.product_key = p.product_key
+group by p.category order by total_revenue desc nulls last, p.category nulls first""")
+
+REVENUE_BY_CUSTOMER_SQL = star_sql("""
+select f.customer_key, c.first_name, c.last_name, cast(sum(f.sales_amount) as bigint) as total_revenue
+from fact_sales f left join dim_customers c on f.customer_key = c.customer_key
+group by f.customer_key, c.first_name, c.last_name
+order by total_revenue desc nulls last, f.customer_key nulls first""")
+
+ITEMS_BY_COUNTRY_SQL = star_sql("""
+select c.country, cast(sum(f.quantity) as bigint) as item_sold
+from fact_sales f left join dim_customers c on f.customer_key = c.customer_key
+group by c.country order by item_sold desc nulls last, c.country nulls first""")
+
+_REVENUE_BY_NAME = """
+revenue_by_name as (
+  select p.product_name, cast(sum(f.sales_amount) as bigint) as total_revenue
+  from fact_sales f left join dim_products p on f.product_key = p.product_key group by p.product_name)"""
+
+TOP_PRODUCTS_SQL = star_sql(f""", {_REVENUE_BY_NAME.strip()}
+select product_name, total_revenue, cast(rev_rank as integer) as rev_rank from (
+  select *, row_number() over (order by total_revenue desc nulls last, product_name nulls first) as rev_rank
+  from revenue_by_name) ranked
+where rev_rank <= 5 order by rev_rank""")
+
+BOTTOM_PRODUCTS_SQL = star_sql(f""", {_REVENUE_BY_NAME.strip()}
+select product_name, total_revenue, cast(rev_rank as integer) as rev_rank from (
+  select *, row_number() over (order by total_revenue asc nulls first, product_name nulls first) as rev_rank
+  from revenue_by_name) ranked
+where rev_rank <= 5 order by rev_rank""")
+
+TOP_CUSTOMERS_SQL = star_sql("""
+select f.customer_key, c.first_name, c.last_name, cast(sum(f.sales_amount) as bigint) as total_revenue
+from fact_sales f left join dim_customers c on f.customer_key = c.customer_key
+group by f.customer_key, c.first_name, c.last_name
+order by total_revenue desc nulls last, f.customer_key nulls first limit 10""")
+
+LEAST_ACTIVE_CUSTOMERS_SQL = star_sql("""
+select f.customer_key, c.first_name, c.last_name, count(distinct f.order_number) as total_orders
+from fact_sales f left join dim_customers c on f.customer_key = c.customer_key
+group by f.customer_key, c.first_name, c.last_name
+order by total_orders asc, f.customer_key nulls first limit 3""")
+
+SALES_TREND_SQL = star_sql("""
+select cast(date_trunc('year', order_date) as date) as order_date, strftime(order_date, '%Y-%b') as order_date2,
+  cast(sum(sales_amount) as bigint) as total_sales, count(distinct customer_key) as total_customers,
+  cast(sum(quantity) as bigint) as total_quantity
+from fact_sales where order_date is not null
+group by 1, 2 order by 1, 2""")
+
+CUMULATIVE_SALES_SQL = star_sql("""
+select order_year, total_sales,
+  cast(sum(total_sales) over (order by order_year rows between unbounded preceding and current row) as bigint)
+    as running_total_sales,
+  cast(sum(avg_price) over (order by order_year rows between unbounded preceding and current row)
+    // count(avg_price) over (order by order_year rows between unbounded preceding and current row) as bigint)
+    as moving_avg_price
+from (
+  select cast(date_trunc('year', order_date) as date) as order_year, cast(sum(sales_amount) as bigint) as total_sales,
+    cast(sum(price) // nullif(count(price), 0) as bigint) as avg_price
+  from fact_sales where order_date is not null group by 1) yearly
+order by order_year""")
+
+PRODUCT_YOY_SQL = star_sql("""
+select cast(order_year as integer) as order_year, product_name, total_sales,
+  avg_sales, total_sales - avg_sales as diff_avg,
+  case when total_sales - avg_sales > 0 then 'Above Average' when total_sales - avg_sales < 0 then 'Below Average'
+       else 'Avg' end as avg_change,
+  py_sales, total_sales - py_sales as diff_py,
+  case when total_sales - py_sales > 0 then 'Increase' when total_sales - py_sales < 0 then 'Decrease'
+       else 'No Change' end as py_change
+from (
+  select *, cast(sum(total_sales) over (partition by product_name) // count(total_sales) over (partition by product_name)
+      as bigint) as avg_sales,
+    lag(total_sales) over (partition by product_name order by order_year) as py_sales
+  from (
+    select year(f.order_date) as order_year, p.product_name, cast(sum(f.sales_amount) as bigint) as total_sales
+    from fact_sales f left join dim_products p on f.product_key = p.product_key
+    where f.order_date is not null group by 1, 2) yearly) compared
+order by product_name nulls first, order_year""")
+
+CATEGORY_SHARE_SQL = star_sql("""
+select category, total_sales, overall_sales,
+  case when h is null then '%'
+       else (case when neg and h > 0 then '-' else '' end) || cast(h // 100 as varchar)
+            || case when h % 100 = 0 then '' when h % 10 = 0 then '.' || cast((h % 100) // 10 as varchar)
+                    else '.' || lpad(cast(h % 100 as varchar), 2, '0') end || '%' end as percentage_of_sales
+from (
+  select *, (20000 * abs(cast(total_sales as hugeint)) + abs(overall_sales))
+              // nullif(2 * abs(cast(overall_sales as hugeint)), 0) as h,
+    (total_sales < 0) != (overall_sales < 0) as neg
+  from (
+    select category, total_sales, cast(sum(total_sales) over () as bigint) as overall_sales from (
+      select p.category, cast(sum(f.sales_amount) as bigint) as total_sales
+      from fact_sales f left join dim_products p on f.product_key = p.product_key group by p.category) c) s) t
+order by total_sales desc nulls last, category nulls first""")

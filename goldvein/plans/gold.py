@@ -15,6 +15,7 @@ from goldvein import functions as G
 from goldvein.operators.joins import lookup
 from goldvein.operators.keys import surrogate_key
 from goldvein.operators.versions import current_rows
+from goldvein.plans.silver import SILVER_TABLES_SQL_CTES
 
 DIM_CUSTOMER_ORDER = ["customer_id", "customer_number", "first_name", "last_name", "country",
                       "marital_status", "gender", "birthdate", "create_date"]
@@ -90,3 +91,49 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"))
+
+
+# Independent DuckDB statement of the star schema over the clean tables, as
+# common table expressions; keys follow the same total orders as above.
+STAR_SCHEMA_SQL_CTES = """
+dim_customers as (
+  select row_number() over (order by customer_id nulls first, customer_number nulls first,
+      first_name nulls first, last_name nulls first, country nulls first, marital_status nulls first,
+      gender nulls first, birthdate nulls first, create_date nulls first) as customer_key, *
+  from (
+    select c.cst_id as customer_id, c.cst_key as customer_number, c.cst_firstname as first_name,
+      c.cst_lastname as last_name, l.cntry as country, c.cst_marital_status as marital_status,
+      coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') as gender, d.bdate as birthdate,
+      c.cst_create_date as create_date
+    from silver_customers c
+    left join silver_demographics d on upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
+    left join silver_locations l on upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))) rows_),
+dim_products as (
+  select row_number() over (order by start_date nulls first, product_number nulls first, product_id nulls first,
+      product_name nulls first, category_id nulls first, category nulls first, subcategory nulls first,
+      maintenance nulls first, product_cost nulls first, product_line nulls first) as product_key, *
+  from (
+    select p.prd_id as product_id, p.prd_key as product_number, p.prd_nm as product_name,
+      p.cat_id as category_id, c.cat as category, c.subcat as subcategory, c.maintenance,
+      p.prd_cost as product_cost, p.prd_line as product_line, p.prd_start_dt as start_date
+    from silver_products p
+    left join silver_categories c on upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))
+    where p.prd_end_dt is null) rows_),
+fact_sales as (
+  select s.sls_ord_num as order_number, p.product_key, c.customer_key, s.sls_order_dt as order_date,
+    s.sls_ship_dt as shipping_date, s.sls_due_dt as due_date, s.sls_sales as sales_amount,
+    s.sls_quantity as quantity, s.sls_price as price
+  from silver_sales s
+  left join dim_products p on upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
+  left join dim_customers c on s.sls_cust_id = c.customer_id)
+"""
+
+
+def star_sql(select: str) -> str:
+    """A DuckDB query over the raw feeds with the clean tables and the star in scope."""
+    return "with " + SILVER_TABLES_SQL_CTES.strip() + ",\n" + STAR_SCHEMA_SQL_CTES.strip() + "\n" + select.strip()
+
+
+DIM_CUSTOMERS_SQL = star_sql("select * from dim_customers")
+DIM_PRODUCTS_SQL = star_sql("select * from dim_products")
+FACT_SALES_SQL = star_sql("select * from fact_sales")

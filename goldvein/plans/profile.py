@@ -63,3 +63,11 @@ def profile_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
         part = profile_columns(read_feed(spark, source_dir, name), name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Independent DuckDB statement of the feed profile; type names are Spark's.
+PROFILE_COLUMNS_SQL = "\nunion all ".join(
+    f"select '{table}' as table_name, '{f.name}' as column_name, {i + 1} as position, "
+    f"'{f.dataType.simpleString()}' as data_type, count(*) - count({f.name}) as null_count, "
+    f"count(distinct {f.name}) as distinct_count from {table}"
+    for table, schema in FEEDS.items() for i, f in enumerate(schema.fields))

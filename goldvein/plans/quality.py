@@ -18,6 +18,7 @@ from goldvein import functions as G
 from goldvein.operators import quality as Q
 from goldvein.operators.dedup import superseded_rows
 from goldvein.operators.joins import lookup, orphans
+from goldvein.plans.gold import star_sql
 from goldvein.plans.silver import DEFAULT_AS_OF, OLDEST_BIRTHDATE
 from goldvein.plans.warehouse import Warehouse, built_warehouse
 from goldvein.sources.feeds import read_feed
@@ -210,3 +211,155 @@ def dq_report(layers: Layers) -> DataFrame:
     """Run every check, store the counts as a quality table and return them."""
     layers.warehouse.store.write("quality", "dq_report", quality_counts(layers).coalesce(1))
     return layers.warehouse.table("quality", "dq_report")
+
+
+# ------------------------------------------------------------------------
+# Independent DuckDB statements of the checks, over the raw feeds.
+
+_AS_OF = f"date '{DEFAULT_AS_OF.isoformat()}'"
+
+
+def _parsed(c: str) -> str:
+    return (f"(case when {c} between 10000000 and 99999999 "
+            f"then cast(try_strptime(cast({c} as varchar), '%Y%m%d') as date) end)")
+
+
+def _key_counts_sql(table: str, name: str, key: str) -> str:
+    return (f"select '{name}' as table_name, cast({key} as bigint) as key_value, count(*) as row_count "
+            f"from {table} group by {key} having {key} is null or count(*) > 1")
+
+
+def _whitespace_sql(pairs: list[tuple[str, str, str]]) -> str:
+    return "\nunion all ".join(
+        f"select '{name}' as table_name, '{c}' as column_name, {c} as value from {table} "
+        f"where {c} != trim({c}, ' ')" for table, name, c in pairs)
+
+
+_BRONZE_WS = [("crm_cust_info", "crm_cust_info", "cst_firstname"), ("crm_cust_info", "crm_cust_info", "cst_lastname"),
+              ("crm_prd_info", "crm_prd_info", "prd_nm"), ("crm_sales_details", "crm_sales_details", "sls_ord_num"),
+              ("erp_px_cat_g1v2", "erp_px_cat_g1v2", "cat"), ("erp_px_cat_g1v2", "erp_px_cat_g1v2", "subcat"),
+              ("erp_px_cat_g1v2", "erp_px_cat_g1v2", "maintenance")]
+_SILVER_WS = [("silver_customers", "silver_customers", "cst_firstname"),
+              ("silver_customers", "silver_customers", "cst_lastname"),
+              ("silver_products", "silver_products", "prd_nm"), ("silver_sales", "silver_sales", "sls_ord_num"),
+              ("silver_categories", "silver_categories", "cat"), ("silver_categories", "silver_categories", "subcat"),
+              ("silver_categories", "silver_categories", "maintenance")]
+
+_PK_BRONZE = (_key_counts_sql("crm_cust_info", "crm_cust_info", "cst_id") + "\nunion all "
+              + _key_counts_sql("crm_prd_info", "crm_prd_info", "prd_id"))
+_PK_SILVER = (_key_counts_sql("silver_customers", "silver_customers", "cst_id") + "\nunion all "
+              + _key_counts_sql("silver_products", "silver_products", "prd_id"))
+
+_DATE_ORDER_BRONZE = f"""
+select 'product_end_before_start' as check_name, prd_key as record, cast(prd_start_dt as date) as earlier,
+  cast(prd_end_dt as date) as later from crm_prd_info where cast(prd_end_dt as date) < cast(prd_start_dt as date)
+union all select 'order_after_ship', sls_ord_num, {_parsed('sls_order_dt')}, {_parsed('sls_ship_dt')}
+  from crm_sales_details where {_parsed('sls_order_dt')} > {_parsed('sls_ship_dt')}
+union all select 'order_after_due', sls_ord_num, {_parsed('sls_order_dt')}, {_parsed('sls_due_dt')}
+  from crm_sales_details where {_parsed('sls_order_dt')} > {_parsed('sls_due_dt')}"""
+
+_DATE_ORDER_SILVER = """
+select 'product_end_before_start' as check_name, prd_key as record, prd_start_dt as earlier, prd_end_dt as later
+  from silver_products where prd_end_dt < prd_start_dt
+union all select 'order_after_ship', sls_ord_num, sls_order_dt, sls_ship_dt from silver_sales
+  where sls_order_dt > sls_ship_dt
+union all select 'order_after_due', sls_ord_num, sls_order_dt, sls_due_dt from silver_sales
+  where sls_order_dt > sls_due_dt"""
+
+_INT_DATE = "\nunion all ".join(
+    f"select '{c}' as column_name, sls_ord_num, {c} as raw_value from crm_sales_details "
+    f"where {c} is not null and {_parsed(c)} is null" for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
+
+
+def _sales_rule_sql(table: str) -> str:
+    return (f"select sls_sales, sls_quantity, sls_price from {table} where sls_sales is null or sls_quantity is null "
+            f"or sls_price is null or sls_sales <= 0 or sls_quantity <= 0 or sls_price <= 0 "
+            f"or cast(sls_sales as bigint) != cast(sls_quantity as bigint) * cast(sls_price as bigint)")
+
+
+_ORPHANS = """
+select 'product_without_category' as check_name, prd_key as record from crm_prd_info r
+  where not exists (select 1 from silver_categories c
+                    where upper(rtrim(c.id, ' ')) = upper(rtrim(replace(substr(r.prd_key, 1, 5), '-', '_'), ' ')))
+union all select 'product_without_sales', prd_key from silver_products p
+  where not exists (select 1 from silver_sales s where upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' ')))
+union all select 'sale_without_customer', sls_ord_num from silver_sales s
+  where not exists (select 1 from silver_customers c where c.cst_id = s.sls_cust_id)
+union all select 'sale_without_product', sls_ord_num from silver_sales s
+  where not exists (select 1 from silver_products p where upper(rtrim(p.prd_key, ' ')) = upper(rtrim(s.sls_prd_key, ' ')))"""
+
+_FANOUT = """
+select 'dim_customers' as dimension, cast(customer_id as varchar) as natural_key, count(*) as row_count
+  from dim_customers where customer_id is not null group by customer_id having count(*) > 1
+union all select 'dim_products', product_number, count(*) from dim_products
+  where product_number is not null group by product_number having count(*) > 1"""
+
+_STAR_INTEGRITY = """
+select 'fact_without_product' as check_name, order_number from fact_sales f
+  where not exists (select 1 from dim_products p where p.product_key = f.product_key)
+union all select 'fact_without_customer', order_number from fact_sales f
+  where not exists (select 1 from dim_customers c where c.customer_key = f.customer_key)"""
+
+DQ_PRIMARY_KEY_SQL = _PK_BRONZE
+
+DQ_SUPERSEDED_SQL = """
+select cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date from (
+  select *, row_number() over (partition by cst_id order by cst_create_date desc nulls last,
+    cst_key desc nulls last, cst_firstname desc nulls last, cst_lastname desc nulls last,
+    cst_marital_status desc nulls last, cst_gndr desc nulls last) as rn
+  from crm_cust_info where cst_id is not null) ranked
+where rn > 1"""
+
+DQ_WHITESPACE_SQL = _whitespace_sql(_BRONZE_WS)
+
+DQ_DOMAIN_SQL = "\nunion ".join(
+    f"select '{t}' as table_name, '{c}' as column_name, cast({c} as varchar) as value from {t}"
+    for t, c in (("crm_cust_info", "cst_marital_status"), ("crm_cust_info", "cst_gndr"), ("crm_prd_info", "prd_line"),
+                 ("erp_cust_az12", "gen"), ("erp_loc_a101", "cntry"), ("erp_px_cat_g1v2", "cat"),
+                 ("erp_px_cat_g1v2", "subcat"), ("erp_px_cat_g1v2", "maintenance")))
+
+DQ_NON_NEGATIVE_SQL = "select prd_id, prd_key, prd_cost from crm_prd_info where prd_cost is null or prd_cost < 0"
+
+DQ_DATE_ORDER_SQL = _DATE_ORDER_BRONZE
+
+DQ_INT_DATE_SQL = _INT_DATE
+
+DQ_SALES_RULE_SQL = star_sql(_sales_rule_sql("silver_sales")
+                             + " order by sls_sales nulls first, sls_quantity nulls first, sls_price nulls first")
+
+DQ_BIRTHDATE_RANGE_SQL = (f"select distinct bdate from erp_cust_az12 where bdate is not null "
+                          f"and (bdate < date '1926-01-01' or bdate > {_AS_OF})")
+
+DQ_ORPHANS_SQL = star_sql(_ORPHANS)
+
+DQ_GENDER_PAIRS_SQL = star_sql("""
+select distinct c.cst_gndr as crm_gender, d.gen as erp_gender
+from silver_customers c left join silver_demographics d on upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))""")
+
+DQ_JOIN_FANOUT_SQL = star_sql(_FANOUT)
+
+DQ_STAR_INTEGRITY_SQL = star_sql(_STAR_INTEGRITY)
+
+
+def _count(layer: str, check: str, body: str) -> str:
+    return (f"select '{layer}' as layer, '{check}' as check_name, count(*) as failures, count(*) = 0 as passed "
+            f"from ({body}) x")
+
+
+DQ_REPORT_SQL = star_sql("\nunion all ".join([
+    _count("bronze", "dq_primary_key", _PK_BRONZE),
+    _count("bronze", "dq_whitespace", _whitespace_sql(_BRONZE_WS)),
+    _count("bronze", "dq_non_negative", DQ_NON_NEGATIVE_SQL),
+    _count("bronze", "dq_date_order", _DATE_ORDER_BRONZE),
+    _count("bronze", "dq_int_date", _INT_DATE),
+    _count("bronze", "dq_sales_rule", _sales_rule_sql("crm_sales_details")),
+    _count("silver", "dq_primary_key", _PK_SILVER),
+    _count("silver", "dq_whitespace", _whitespace_sql(_SILVER_WS)),
+    _count("silver", "dq_non_negative",
+           "select prd_id from silver_products where prd_cost is null or prd_cost < 0"),
+    _count("silver", "dq_date_order", _DATE_ORDER_SILVER),
+    _count("silver", "dq_sales_rule", _sales_rule_sql("silver_sales")),
+    _count("gold", "dq_orphans", _ORPHANS),
+    _count("gold", "dq_star_integrity", _STAR_INTEGRITY),
+    _count("gold", "dq_join_fanout", _FANOUT),
+]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from goldvein import functions as G
 from goldvein.plans.analytics import by_key_then, dated
+from goldvein.plans.gold import star_sql
 from goldvein.plans.silver import DEFAULT_AS_OF
 
 # Customer status thresholds: months of purchase history and total spend.
@@ -133,3 +134,82 @@ def report_products(fact: DataFrame, prod: DataFrame, as_of: dt.date | Column =
         .alias("avg_order_revenue"),
         F.when(lifespan == 0, sales).otherwise(G.int_div(sales, lifespan)).cast("long")
         .alias("avg_monthly_revenue"))
+
+
+# ------------------------------------------------------------------------
+# Independent DuckDB statements of the segments and reports, over the raw feeds.
+
+_AS_OF = f"date '{DEFAULT_AS_OF.isoformat()}'"
+
+
+def _months(a: str, b: str) -> str:
+    return f"(12 * (year({b}) - year({a})) + month({b}) - month({a}))"
+
+
+COST_SEGMENTS_SQL = star_sql("""
+select cost_range, count(*) as total_products from (
+  select case when product_cost < 100 then 'Below 100' when product_cost between 100 and 500 then '100-500'
+              when product_cost between 500 and 1000 then '500-1000' else 'Above 1000' end as cost_range
+  from dim_products) d
+group by cost_range order by total_products desc, cost_range""")
+
+CUSTOMER_SEGMENTS_SQL = star_sql(f"""
+select customer_status, count(customer_key) as total_customer from (
+  select customer_key,
+    case when lifespan >= 12 and total_sales > 5000 then 'VIP'
+         when lifespan >= 12 and total_sales <= 5000 then 'Regular' else 'New' end as customer_status
+  from (
+    select customer_key, sum(sales_amount) as total_sales,
+      {_months('min(order_date)', 'max(order_date)')} as lifespan
+    from fact_sales group by customer_key) g) s
+group by customer_status order by total_customer desc, customer_status""")
+
+_REPORT_CUSTOMERS_SELECT = f"""
+select a.customer_key, c.customer_number,
+  coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '') as customer_name,
+  cast(year({_AS_OF}) - year(c.birthdate) as integer) as age,
+  case when year({_AS_OF}) - year(c.birthdate) < 20 then 'Under 20'
+       when year({_AS_OF}) - year(c.birthdate) between 20 and 29 then '20-29'
+       when year({_AS_OF}) - year(c.birthdate) between 30 and 39 then '30-39'
+       when year({_AS_OF}) - year(c.birthdate) between 40 and 49 then '40-49' else '50 and Above' end as age_group,
+  case when lifespan >= 12 and total_sales > 5000 then 'VIP'
+       when lifespan >= 12 and total_sales <= 5000 then 'Regular' else 'New' end as customer_status,
+  total_orders, total_sales, total_quantity, total_products, last_order_date,
+  cast({_months('last_order_date', _AS_OF)} as integer) as recency,
+  cast(lifespan as integer) as lifespan,
+  cast(case when total_sales = 0 then 0 else total_sales // nullif(total_orders, 0) end as bigint) as avg_order_value,
+  cast(case when lifespan = 0 then total_sales else total_sales // nullif(lifespan, 0) end as bigint)
+    as avg_monthly_spend
+from (
+  select customer_key, count(distinct order_number) as total_orders, cast(sum(sales_amount) as bigint) as total_sales,
+    cast(sum(quantity) as bigint) as total_quantity, count(distinct product_key) as total_products,
+    max(order_date) as last_order_date, {_months('min(order_date)', 'max(order_date)')} as lifespan
+  from fact_sales where order_date is not null group by customer_key) a
+left join dim_customers c on a.customer_key = c.customer_key"""
+
+REPORT_CUSTOMERS_SQL = star_sql(_REPORT_CUSTOMERS_SELECT)
+
+SALES_BY_AGE_GROUP_SQL = star_sql(f""", report_customers as ({_REPORT_CUSTOMERS_SELECT})
+select age_group, count(customer_number) as total_customers, cast(sum(total_sales) as bigint) as total_sales
+from report_customers group by age_group""")
+
+_REPORT_PRODUCTS_SELECT = f"""
+select a.product_key, p.product_name, p.category, p.subcategory, p.product_cost, last_sale_date,
+  cast({_months('last_sale_date', _AS_OF)} as integer) as recency_in_months,
+  case when total_sales > 50000 then 'High-Performer' when total_sales >= 10000 then 'Mid-Range'
+       else 'Low-Performer' end as product_segment,
+  cast(lifespan as integer) as lifespan, total_orders, total_sales, total_quantity, total_customers,
+  cast(round(cast(avg_price as decimal(28, 9)), 1) as double) as avg_selling_price,
+  cast(case when total_orders = 0 then 0 else total_sales // nullif(total_orders, 0) end as bigint)
+    as avg_order_revenue,
+  cast(case when lifespan = 0 then total_sales else total_sales // nullif(lifespan, 0) end as bigint)
+    as avg_monthly_revenue
+from (
+  select product_key, max(order_date) as last_sale_date, {_months('min(order_date)', 'max(order_date)')} as lifespan,
+    count(distinct order_number) as total_orders, cast(sum(sales_amount) as bigint) as total_sales,
+    cast(sum(quantity) as bigint) as total_quantity, count(distinct customer_key) as total_customers,
+    avg(case when quantity != 0 then cast(sales_amount as double) / quantity end) as avg_price
+  from fact_sales where order_date is not null group by product_key) a
+left join dim_products p on a.product_key = p.product_key"""
+
+REPORT_PRODUCTS_SQL = star_sql(_REPORT_PRODUCTS_SELECT)

@@ -106,3 +106,65 @@ def silver_locations(loc: DataFrame, loaded_at: dt.datetime | None = None) -> Da
 def silver_categories(cat: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The category feed unchanged, with a load stamp."""
     return cat.select("id", "cat", "subcat", "maintenance", stamp(loaded_at))
+
+
+# Independent DuckDB statement of the six clean tables (without load stamps),
+# as common table expressions over the raw feeds; used to test the jobs above.
+# Ties are broken on the remaining columns exactly as the Spark jobs break them.
+SILVER_TABLES_SQL_CTES = """
+silver_customers as (
+  select cst_id, cst_key, trim(cst_firstname, ' ') as cst_firstname, trim(cst_lastname, ' ') as cst_lastname,
+    case upper(trim(cst_marital_status, ' ')) when 'S' then 'Single' when 'M' then 'Married' else 'n/a' end
+      as cst_marital_status,
+    case upper(trim(cst_gndr, ' ')) when 'F' then 'Female' when 'M' then 'Male' else 'n/a' end as cst_gndr,
+    cst_create_date
+  from (
+    select *, row_number() over (partition by cst_id order by cst_create_date desc nulls last,
+      cst_key desc nulls last, cst_firstname desc nulls last, cst_lastname desc nulls last,
+      cst_marital_status desc nulls last, cst_gndr desc nulls last) as rn
+    from crm_cust_info where cst_id is not null) ranked
+  where rn = 1),
+silver_products as (
+  select prd_id, replace(substr(raw_key, 1, 5), '-', '_') as cat_id, substr(raw_key, 7) as prd_key, prd_nm,
+    cast(coalesce(prd_cost, 0) as bigint) as prd_cost,
+    case upper(trim(prd_line, ' ')) when 'M' then 'Mountain' when 'R' then 'Road' when 'S' then 'Other Sales'
+      when 'T' then 'Touring' else 'n/a' end as prd_line,
+    cast(prd_start_dt as date) as prd_start_dt,
+    cast(cast(next_start as date) - 1 as date) as prd_end_dt
+  from (
+    select *, prd_key as raw_key, lead(prd_start_dt) over (partition by prd_key order by prd_start_dt nulls first,
+      prd_id nulls first, prd_nm nulls first, prd_cost nulls first, prd_line nulls first,
+      prd_end_dt nulls first) as next_start
+    from crm_prd_info) versions),
+silver_sales as (
+  select sls_ord_num, sls_prd_key, sls_cust_id,
+    case when sls_order_dt between 10000000 and 99999999
+      then cast(try_strptime(cast(sls_order_dt as varchar), '%Y%m%d') as date) end as sls_order_dt,
+    case when sls_ship_dt between 10000000 and 99999999
+      then cast(try_strptime(cast(sls_ship_dt as varchar), '%Y%m%d') as date) end as sls_ship_dt,
+    case when sls_due_dt between 10000000 and 99999999
+      then cast(try_strptime(cast(sls_due_dt as varchar), '%Y%m%d') as date) end as sls_due_dt,
+    cast(case when sls_sales is null or sls_sales <= 0
+              or cast(sls_sales as bigint) != cast(sls_quantity as bigint) * abs(cast(sls_price as bigint))
+         then cast(sls_quantity as bigint) * abs(cast(sls_price as bigint)) else sls_sales end as integer)
+      as sls_sales,
+    sls_quantity,
+    cast(case when sls_price is null or sls_price <= 0
+         then abs(cast(sls_sales as bigint)) // nullif(cast(sls_quantity as bigint), 0) else sls_price end
+      as integer) as sls_price
+  from crm_sales_details),
+silver_demographics as (
+  select case when upper(cid) like 'NAS%' then substr(cid, 4) else cid end as cid,
+    case when bdate between date '1926-01-01' and date '{as_of}' then bdate end as bdate,
+    case when upper(trim(gen, ' ')) in ('F', 'FEMALE') then 'Female'
+         when upper(trim(gen, ' ')) in ('M', 'MALE') then 'Male' else 'n/a' end as gen
+  from erp_cust_az12),
+silver_locations as (
+  select replace(cid, '-', '') as cid,
+    case when trim(cntry, ' ') is null or trim(cntry, ' ') = '' then 'n/a'
+         when upper(trim(cntry, ' ')) = 'DE' then 'Germany'
+         when upper(trim(cntry, ' ')) in ('US', 'USA') then 'United States'
+         else trim(cntry, ' ') end as cntry
+  from erp_loc_a101),
+silver_categories as (select id, cat, subcat, maintenance from erp_px_cat_g1v2)
+""".replace("{as_of}", DEFAULT_AS_OF.isoformat())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldvein.plans import gold, reports, silver
+from goldvein.plans.gold import star_sql
 from goldvein.sources.feeds import CORRUPT, csv_ingest, feed_path, read_feed, rejected_flag
 from goldvein.sources.schemas import FEEDS, GOLD_OBJECTS, SILVER_OF_FEED
 from goldvein.sources.store import LoadRecord, TableStore, workspace_root
@@ -211,3 +212,33 @@ def published_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = s
     """A warehouse whose tables are published in the catalog (``bronze``, ``silver``, ``gold``)."""
     return Warehouse(spark, source_dir, root or _root_for(spark, source_dir, as_of, "published"), as_of, fmt,
                      register=True)
+
+
+# ------------------------------------------------------------------------
+# Independent DuckDB statements of what a full load writes: row counts per table.
+
+def _counts_sql(pairs: list[tuple[str, str]], name_col: str, count_col: str, layer: str | None = None) -> str:
+    lead = f"'{layer}' as layer, " if layer else ""
+    return "\nunion all ".join(f"select {lead}'{name}' as {name_col}, count(*) as {count_col} from {table}"
+                               for name, table in pairs)
+
+
+BRONZE_LOAD_SQL = _counts_sql([(n, n) for n in FEEDS], "table_name", "rows_loaded")
+
+SILVER_LOAD_SQL = star_sql(_counts_sql([(n, n) for n in SILVER_OF_FEED.values()], "table_name", "rows_loaded"))
+
+GOLD_PUBLISH_SQL = reports.star_sql(
+    ", report_customers as (" + reports._REPORT_CUSTOMERS_SELECT + "), report_products as ("
+    + reports._REPORT_PRODUCTS_SELECT + ")\n"
+    + _counts_sql([(n, n) for n in GOLD_OBJECTS], "object_name", "row_count"))
+
+WAREHOUSE_REFRESH_SQL = reports.star_sql(
+    ", report_customers as (" + reports._REPORT_CUSTOMERS_SELECT + "), report_products as ("
+    + reports._REPORT_PRODUCTS_SELECT + ")\n"
+    + "\nunion all ".join([_counts_sql([(n, n) for n in FEEDS], "table_name", "row_count", "bronze"),
+                           _counts_sql([(n, n) for n in SILVER_OF_FEED.values()], "table_name", "row_count",
+                                       "silver"),
+                           _counts_sql([(n, n) for n in GOLD_OBJECTS], "table_name", "row_count", "gold")]))
+
+PROFILE_TABLES_SQL = WAREHOUSE_REFRESH_SQL.replace("as table_name, count(*) as row_count",
+                                                   "as table_name, 'table' as kind, count(*) as row_count")

@@ -104,3 +104,23 @@ def with_line_numbers(df: DataFrame, name: str = "line") -> DataFrame:
                            ["_file", "_block"])
     return (numbered.withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
             .drop("_file", "_block", "_mid", "_first", "_offset"))
+
+
+FIELD_SLOTS = 9
+
+
+def feed_lines(spark: SparkSession, csv_root: str, feeds: dict[str, T.StructType] = FEEDS) -> DataFrame:
+    """Every data line of the CSV feeds under ``csv_root`` (one folder per feed), typed and numbered.
+
+    Columns: feed, line (1-based in file order), and ``c1``..``c9``: the typed
+    fields cast back to text, NULL past the feed's last column. Lines that do
+    not fit the declared types keep their place with NULL fields.
+    """
+    out = None
+    for name, schema in feeds.items():
+        df = with_line_numbers(csv_ingest(spark, feed_path(csv_root, name, "csv"), schema))
+        cells = [F.col(f.name).cast("string").alias(f"c{i + 1}") for i, f in enumerate(schema.fields)]
+        cells += [F.lit(None).cast("string").alias(f"c{i + 1}") for i in range(len(schema.fields), FIELD_SLOTS)]
+        part = df.select(F.lit(name).alias("feed"), F.col("line").cast("long").alias("line"), *cells)
+        out = part if out is None else out.unionByName(part)
+    return out
