@@ -160,11 +160,13 @@ def parse_int_date(c: ColumnOrName) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
     NULL when the value is NULL, not eight digits long (zero and negatives
-    included) or not a real calendar day such as 20230231.
+    included) or not a real calendar day such as 20230231. The date is built
+    from the integer's digits arithmetically, without formatting text.
     """
     x = col(c)
-    return F.when(x.between(10000000, 99999999),
-                  F.try_to_date(x.cast("string"), "yyyyMMdd"))
+    year, month, day = _div(x, F.lit(10000)), _div(x, F.lit(100)) % 100, x % 100
+    built = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(x.between(10000000, 99999999), F.to_date(built))
 
 
 def valid_int_date(c: ColumnOrName) -> Column:

@@ -16,6 +16,32 @@ from pyspark.sql import functions as F
 from goldvein import functions as G
 
 
+# ---------------------------------------------------------- row conditions
+# Each condition is true exactly for the cells a row check reports, so a
+# report can count failures with ``count_if`` in one pass over a table.
+
+
+def is_untrimmed(c: Column) -> Column:
+    return c != G.strip_spaces(c)
+
+
+def is_null_or_negative(c: Column) -> Column:
+    return c.isNull() | (c < 0)
+
+
+def is_after(earlier: Column, later: Column) -> Column:
+    return earlier > later
+
+
+def is_bad_int_date(c: Column) -> Column:
+    return c.isNotNull() & ~G.valid_int_date(c)
+
+
+def breaks_rule(s: Column, q: Column, p: Column) -> Column:
+    return (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+            | (s.cast("long") != q.cast("long") * p.cast("long")))
+
+
 def key_counts(df: DataFrame, key: str, table: str) -> DataFrame:
     """NULL or repeated key values with how many rows hold each.
 
@@ -40,7 +66,7 @@ def untrimmed(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
     Columns: table_name, column_name, value (untouched). NULLs never appear.
     """
     cells = _unpivot(df, cols, table)
-    return cells.filter(F.col("value") != G.strip_spaces("value"))
+    return cells.filter(is_untrimmed(F.col("value")))
 
 
 def domain_values(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
@@ -50,7 +76,7 @@ def domain_values(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
 
 def null_or_negative(df: DataFrame, col: str, keep: Sequence[str]) -> DataFrame:
     """Rows whose ``col`` is NULL or below zero; zero passes."""
-    return df.filter(F.col(col).isNull() | (F.col(col) < 0)).select(*keep)
+    return df.filter(is_null_or_negative(F.col(col))).select(*keep)
 
 
 def out_of_order(df: DataFrame, record: Column, pairs: Sequence[tuple[str, Column, Column]]) -> DataFrame:
@@ -62,7 +88,7 @@ def out_of_order(df: DataFrame, record: Column, pairs: Sequence[tuple[str, Colum
     checks = F.array(*[F.struct(F.lit(name).alias("check_name"), e.alias("earlier"), l.alias("later"))
                        for name, e, l in pairs])
     cells = df.select(record.alias("record"), F.explode(checks).alias("c"))
-    return (cells.filter(F.col("c.earlier") > F.col("c.later"))
+    return (cells.filter(is_after(F.col("c.earlier"), F.col("c.later")))
             .select("c.check_name", "record", "c.earlier", "c.later"))
 
 
@@ -74,7 +100,7 @@ def bad_int_dates(df: DataFrame, cols: Sequence[str], record: str) -> DataFrame:
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))
                                 for c in cols])).alias("cell")
     flat = df.select(F.col(record), cells).select("cell.column_name", record, "cell.raw_value")
-    return flat.filter(F.col("raw_value").isNotNull() & ~G.valid_int_date("raw_value"))
+    return flat.filter(is_bad_int_date(F.col("raw_value")))
 
 
 def broken_rule(df: DataFrame, sales: str, qty: str, price: str) -> DataFrame:
@@ -83,9 +109,7 @@ def broken_rule(df: DataFrame, sales: str, qty: str, price: str) -> DataFrame:
     Sorted by the three values ascending, NULL first.
     """
     s, q, p = F.col(sales), F.col(qty), F.col(price)
-    bad = (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-           | (s.cast("long") != q.cast("long") * p.cast("long")))
-    return (df.filter(bad).select(sales, qty, price)
+    return (df.filter(breaks_rule(s, q, p)).select(sales, qty, price)
             .orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first()))
 
 
@@ -95,6 +119,18 @@ def outside_range(df: DataFrame, col: str, lo: Column, hi: Column) -> DataFrame:
     return df.select(col).filter(c.isNotNull() & ((c < lo) | (c > hi))).distinct()
 
 
+def failure_counts(df: DataFrame, counts: Sequence[tuple[str, Column]]) -> DataFrame:
+    """One pass over ``df`` counting several checks: rows (check_name, failures).
+
+    ``counts`` pairs a check name with an aggregate expression (usually a sum
+    of ``count_if`` over that check's conditions).
+    """
+    wide = df.agg(*[expr.cast("long").alias(f"c{i}") for i, (_, expr) in enumerate(counts)])
+    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").alias("failures"))
+                                for i, (name, _) in enumerate(counts)])).alias("cell")
+    return wide.select(cells).select("cell.*")
+
+
 def repeated_keys(df: DataFrame, key: Column, dimension: str) -> DataFrame:
     """Non-NULL natural keys held by more than one row: dimension, natural_key, row_count."""
     counts = (df.select(key.cast("string").alias("natural_key")).filter(F.col("natural_key").isNotNull())

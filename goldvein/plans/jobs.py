@@ -16,6 +16,7 @@ from goldvein.plans import analytics, profile, quality, reports
 from goldvein.plans.silver import DEFAULT_AS_OF
 from goldvein.plans.warehouse import built_warehouse, published_warehouse
 from goldvein.sources.feeds import read_feed
+from goldvein.sources.schemas import FEEDS
 
 
 def _gold(spark: SparkSession, source_dir: str, as_of: dt.date, *names: str) -> list[DataFrame]:
@@ -249,7 +250,8 @@ def profile_tables(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAUL
 
 def profile_columns(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Position, type, NULL count and distinct count of every raw feed column."""
-    return profile.profile_feeds(spark, source_dir)
+    wh = built_warehouse(spark, source_dir, as_of)
+    return profile.profile_feeds({name: wh.bronze(name) for name in FEEDS})
 
 
 # ---------------------------------------------------------------- quality

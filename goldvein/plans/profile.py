@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldvein.sources.feeds import read_feed
 from goldvein.sources.schemas import FEEDS
 from goldvein.sources.store import LAYERS, TableStore
 
@@ -56,11 +55,11 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
     return wide.select(cells).select(F.lit(table).alias("table_name"), "c.*")
 
 
-def profile_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """:func:`profile_columns` over each of the six raw feeds."""
+def profile_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """:func:`profile_columns` over each named feed, as one union."""
     out = None
-    for name in FEEDS:
-        part = profile_columns(read_feed(spark, source_dir, name), name)
+    for name, df in feeds.items():
+        part = profile_columns(df, name)
         out = part if out is None else out.unionByName(part)
     return out
 

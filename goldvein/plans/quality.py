@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldvein import functions as G
@@ -21,7 +21,6 @@ from goldvein.operators.joins import lookup, orphans
 from goldvein.plans.gold import star_sql
 from goldvein.plans.silver import DEFAULT_AS_OF, OLDEST_BIRTHDATE
 from goldvein.plans.warehouse import Warehouse, built_warehouse
-from goldvein.sources.feeds import read_feed
 from goldvein.sources.schemas import SILVER_OF_FEED
 
 
@@ -39,7 +38,8 @@ class Layers:
         return cls(spark, source_dir, built_warehouse(spark, source_dir, as_of), as_of)
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.source_dir, name)
+        """A raw feed, as copied unchanged into bronze."""
+        return self.warehouse.bronze(name)
 
     def silver(self, name: str) -> DataFrame:
         return self.warehouse.silver(name)
@@ -178,29 +178,74 @@ def dq_star_integrity(layers: Layers) -> DataFrame:
 
 # ----------------------------------------------------------------- report
 
-LAYER_CHECKS = {
-    "bronze": ["dq_primary_key", "dq_whitespace", "dq_non_negative", "dq_date_order", "dq_int_date",
-               "dq_sales_rule"],
-    "silver": ["dq_primary_key", "dq_whitespace", "dq_non_negative", "dq_date_order", "dq_sales_rule"],
-    "gold": ["dq_orphans", "dq_star_integrity", "dq_join_fanout"],
-}
 
 
-def _check_rows(layers: Layers, layer: str, check: str) -> DataFrame:
-    fn = globals()[check]
-    if layer == "gold" or check == "dq_int_date":
-        return fn(layers)
-    return fn(layers, layer)
+def _count_if_any(*conds: Column) -> Column:
+    total = None
+    for c in conds:
+        n = F.count_if(c)
+        total = n if total is None else total + n
+    return total
+
+
+def _row_check_counts(layers: Layers, layer: str) -> DataFrame:
+    """Failures of the row-level checks of one layer, one scan per table.
+
+    Each table is aggregated once with a ``count_if`` per check; the counts
+    equal the numbers of rows the row-returning checks above produce.
+    """
+    c = F.col
+    _, cust = layers.table(layer, "crm_cust_info")
+    _, prd = layers.table(layer, "crm_prd_info")
+    _, sales = layers.table(layer, "crm_sales_details")
+    _, cat = layers.table(layer, "erp_px_cat_g1v2")
+    if layer == "bronze":
+        order, ship, due = (G.parse_int_date(x) for x in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
+    else:
+        order, ship, due = c("sls_order_dt"), c("sls_ship_dt"), c("sls_due_dt")
+    sales_counts = [
+        ("dq_whitespace", _count_if_any(Q.is_untrimmed(c("sls_ord_num")))),
+        ("dq_date_order", _count_if_any(Q.is_after(order, ship), Q.is_after(order, due))),
+        ("dq_sales_rule", _count_if_any(Q.breaks_rule(c("sls_sales"), c("sls_quantity"), c("sls_price")))),
+    ]
+    if layer == "bronze":
+        sales_counts.append(("dq_int_date", _count_if_any(
+            *[Q.is_bad_int_date(c(x)) for x in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")])))
+    parts = [
+        Q.failure_counts(cust, [("dq_whitespace", _count_if_any(Q.is_untrimmed(c("cst_firstname")),
+                                                                Q.is_untrimmed(c("cst_lastname"))))]),
+        Q.failure_counts(prd, [
+            ("dq_whitespace", _count_if_any(Q.is_untrimmed(c("prd_nm")))),
+            ("dq_non_negative", _count_if_any(Q.is_null_or_negative(c("prd_cost")))),
+            ("dq_date_order", _count_if_any(Q.is_after(F.to_date("prd_start_dt"), F.to_date("prd_end_dt"))))]),
+        Q.failure_counts(sales, sales_counts),
+        Q.failure_counts(cat, [("dq_whitespace", _count_if_any(
+            *[Q.is_untrimmed(c(x)) for x in ("cat", "subcat", "maintenance")]))]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("check_name").agg(F.sum("failures").alias("failures")).select(
+        F.lit(layer).alias("layer"), "check_name", "failures")
+
+
+def _rows_counted(layer: str, check: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(layer).alias("layer"), F.lit(check).alias("check_name"), "failures")
 
 
 def quality_counts(layers: Layers) -> DataFrame:
-    """Failing-row count of every check and layer, computed in one Spark job."""
-    parts = []
-    for layer, checks in LAYER_CHECKS.items():
-        for check in checks:
-            rows = _check_rows(layers, layer, check)
-            parts.append(rows.agg(F.count(F.lit(1)).alias("failures"))
-                         .select(F.lit(layer).alias("layer"), F.lit(check).alias("check_name"), "failures"))
+    """Failing-row count of every check and layer, computed in one Spark job.
+
+    Row-level checks share one aggregate pass per table; key checks and
+    integrity checks, which need a grouping or a join, are counted on their own.
+    """
+    parts = [_row_check_counts(layers, "bronze"), _row_check_counts(layers, "silver"),
+             _rows_counted("bronze", "dq_primary_key", dq_primary_key(layers, "bronze")),
+             _rows_counted("silver", "dq_primary_key", dq_primary_key(layers, "silver")),
+             _rows_counted("gold", "dq_orphans", dq_orphans(layers)),
+             _rows_counted("gold", "dq_star_integrity", dq_star_integrity(layers)),
+             _rows_counted("gold", "dq_join_fanout", dq_join_fanout(layers))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from goldvein.plans import gold, reports, silver
 from goldvein.plans.gold import star_sql
-from goldvein.sources.feeds import CORRUPT, csv_ingest, feed_path, read_feed, rejected_flag
+from goldvein.sources.feeds import CORRUPT, csv_ingest, feed_path, read_feed, rejected_flag, spread_to_cluster
 from goldvein.sources.schemas import FEEDS, GOLD_OBJECTS, SILVER_OF_FEED
 from goldvein.sources.store import LoadRecord, TableStore, workspace_root
 
@@ -92,7 +92,8 @@ class Warehouse:
                 df = csv_ingest(self.spark, feed_path(self.source_dir, name, "csv"), schema, keep_corrupt=True)
                 rec = self.store.write("bronze", name, df, rejected=rejected_flag(), drop=[CORRUPT])
             else:
-                rec = self.store.write("bronze", name, read_feed(self.spark, self.source_dir, name))
+                feed = spread_to_cluster(read_feed(self.spark, self.source_dir, name))
+                rec = self.store.write("bronze", name, feed)
             recs.append(rec)
         return self._counts(recs)
 

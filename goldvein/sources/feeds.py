@@ -32,6 +32,18 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
                       for src, f in zip(df.columns, schema.fields)])
 
 
+def spread_to_cluster(df: DataFrame) -> DataFrame:
+    """Spread a feed read in fewer partitions than the cluster has cores.
+
+    A small feed stored as one or two Parquet row groups is read by one or two
+    tasks, and every table built from it inherits that. Such a feed is
+    redistributed round-robin once at load time; a large feed, whose scan
+    already has at least as many splits as there are cores, is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_parquet_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet feed, bound by position to ``schema``."""
     return bind_by_position(spark.read.parquet(path), schema)
