@@ -14,6 +14,8 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +49,8 @@ class Warehouse:
     ``fmt`` is the feed format (``parquet`` tables or ``csv`` folders).
     ``as_of`` is the reporting date for birth-date checks, ages and recency.
     With ``register`` the tables are also published in the session catalog
-    under the schemas ``bronze``, ``silver`` and ``gold``.
+    under the schemas ``bronze``, ``silver`` and ``gold``. ``parallel`` is
+    how many independent tables of a layer are written at the same time.
     """
 
     spark: SparkSession
@@ -56,6 +59,7 @@ class Warehouse:
     as_of: dt.date = silver.DEFAULT_AS_OF
     fmt: str = "parquet"
     register: bool = True
+    parallel: int = 4
     store: TableStore = field(init=False)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
@@ -80,63 +84,93 @@ class Warehouse:
     def _counts(self, recs: list[LoadRecord]) -> DataFrame:
         return self.spark.createDataFrame([(r.table_name, r.rows_loaded) for r in recs], COUNT_SCHEMA)
 
+    def _write_all(self, layer: str, builds: dict[str, Callable[[], DataFrame]], publish: bool = True,
+                   **options) -> list[LoadRecord]:
+        """Write several independent tables of one layer as concurrent Spark jobs.
+
+        Small tables then share the cluster instead of queueing behind each
+        other. Each table is switched in (``publish``) as soon as its own
+        write succeeds, from this thread; if any write failed, the first error
+        is raised after the others finish, and the failed tables keep their
+        previous versions.
+        """
+        recs: dict[str, LoadRecord] = {}
+        errors: list[BaseException] = []
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallel, len(builds)))) as pool:
+            futures = {pool.submit(lambda n=n, f=f: self.store.write(layer, n, f(), publish=False,
+                                                                     **options.get(n, {}))): n
+                       for n, f in builds.items()}
+            for fut in as_completed(futures):
+                try:
+                    rec = fut.result()
+                except BaseException as exc:
+                    errors.append(exc)
+                    continue
+                recs[futures[fut]] = rec
+                if publish:
+                    self.store.publish([rec])
+        if errors:
+            raise errors[0]
+        return [recs[n] for n in builds]
+
     def bronze_load(self) -> DataFrame:
         """Copy the six feeds, typed by their declared schemas, into bronze.
 
         CSV lines that do not fit the schema are counted as rejected in the
         same pass that writes the rows.
         """
-        recs = []
+        builds: dict[str, Callable[[], DataFrame]] = {}
+        options: dict[str, dict] = {}
         for name, schema in FEEDS.items():
             if self.fmt == "csv":
-                df = csv_ingest(self.spark, feed_path(self.source_dir, name, "csv"), schema, keep_corrupt=True)
-                rec = self.store.write("bronze", name, df, rejected=rejected_flag(), drop=[CORRUPT])
+                path = feed_path(self.source_dir, name, "csv")
+                builds[name] = lambda p=path, s=schema: csv_ingest(self.spark, p, s, keep_corrupt=True)
+                options[name] = {"rejected": rejected_flag(), "drop": [CORRUPT]}
             else:
-                feed = spread_to_cluster(read_feed(self.spark, self.source_dir, name))
-                rec = self.store.write("bronze", name, feed)
-            recs.append(rec)
-        return self._counts(recs)
+                builds[name] = lambda n=name: spread_to_cluster(read_feed(self.spark, self.source_dir, n))
+        return self._counts(self._write_all("bronze", builds, **options))
 
     def silver_load(self) -> DataFrame:
         """Rebuild the six clean tables from bronze, one load stamp per table."""
         b = self.bronze
-        jobs = {
-            "silver_customers": lambda ts: silver.silver_customers(b("crm_cust_info"), ts),
-            "silver_products": lambda ts: silver.silver_products(b("crm_prd_info"), ts),
-            "silver_sales": lambda ts: silver.silver_sales(b("crm_sales_details"), ts),
-            "silver_demographics": lambda ts: silver.silver_demographics(b("erp_cust_az12"), self.as_of, ts),
-            "silver_locations": lambda ts: silver.silver_locations(b("erp_loc_a101"), ts),
-            "silver_categories": lambda ts: silver.silver_categories(b("erp_px_cat_g1v2"), ts),
+
+        def now() -> dt.datetime:
+            return dt.datetime.now().replace(microsecond=0)
+
+        builds = {
+            "silver_customers": lambda: silver.silver_customers(b("crm_cust_info"), now()),
+            "silver_products": lambda: silver.silver_products(b("crm_prd_info"), now()),
+            "silver_sales": lambda: silver.silver_sales(b("crm_sales_details"), now()),
+            "silver_demographics": lambda: silver.silver_demographics(b("erp_cust_az12"), self.as_of, now()),
+            "silver_locations": lambda: silver.silver_locations(b("erp_loc_a101"), now()),
+            "silver_categories": lambda: silver.silver_categories(b("erp_px_cat_g1v2"), now()),
         }
-        recs = []
-        for name in SILVER_OF_FEED.values():
-            loaded_at = dt.datetime.now().replace(microsecond=0)
-            recs.append(self.store.write("silver", name, jobs[name](loaded_at)))
-        return self._counts(recs)
+        return self._counts(self._write_all("silver", builds))
 
     def gold_publish(self) -> DataFrame:
         """Build the star and both reports from silver; switch all five in together.
 
-        Each object is written as a new version first. The fact is built from
-        the dimension versions just written, and the reports from that fact,
-        so keys agree across the five objects. Only when all five writes have
-        succeeded are the tables pointed at the new versions.
+        Each object is written as a new version first: the two dimensions side
+        by side, then the fact from the dimension versions just written, then
+        both reports from that fact, so keys agree across the five objects.
+        Only when all five writes have succeeded are the tables pointed at the
+        new versions.
         """
         s = self.silver
-        written: dict[str, LoadRecord] = {}
-
-        def stage(name: str, df: DataFrame) -> DataFrame:
-            rec = self.store.write("gold", name, df, publish=False)
-            written[name] = rec
-            return self.spark.read.parquet(rec.path)
-
-        cust = stage("dim_customers", gold.dim_customers(s("silver_customers"), s("silver_demographics"),
-                                                         s("silver_locations")))
-        prod = stage("dim_products", gold.dim_products(s("silver_products"), s("silver_categories")))
-        fact = stage("fact_sales", gold.fact_sales(s("silver_sales"), prod, cust))
-        stage("report_customers", reports.report_customers(fact, cust, self.as_of))
-        stage("report_products", reports.report_products(fact, prod, self.as_of))
-        recs = [written[n] for n in GOLD_OBJECTS]
+        dims = self._write_all("gold", {
+            "dim_customers": lambda: gold.dim_customers(s("silver_customers"), s("silver_demographics"),
+                                                        s("silver_locations")),
+            "dim_products": lambda: gold.dim_products(s("silver_products"), s("silver_categories")),
+        }, publish=False)
+        cust, prod = (self.spark.read.parquet(r.path) for r in dims)
+        (fact_rec,) = self._write_all("gold", {"fact_sales": lambda: gold.fact_sales(s("silver_sales"), prod, cust)},
+                                      publish=False)
+        fact = self.spark.read.parquet(fact_rec.path)
+        reps = self._write_all("gold", {
+            "report_customers": lambda: reports.report_customers(fact, cust, self.as_of),
+            "report_products": lambda: reports.report_products(fact, prod, self.as_of),
+        }, publish=False)
+        recs = [*dims, fact_rec, *reps]
         self.store.publish(recs)
         return self.spark.createDataFrame([(r.table_name, r.rows_loaded) for r in recs],
                                           "object_name string, row_count bigint")
