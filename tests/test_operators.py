@@ -92,3 +92,26 @@ def test_top_n_ranks_with_ties_broken_by_group(spark):
     assert top == [("a", 1), ("b", 2), ("d", 3)]
     low = [(r.g, r.rk) for r in top_n(df, ["g"], "m", 2, ascending=True, rank="rk").collect()]
     assert low == [("c", 1), ("d", 2)]
+
+
+_versions = st.lists(st.tuples(st.sampled_from(["A", "B", None]),
+                               st.one_of(st.none(), st.dates(dt.date(2020, 1, 1), dt.date(2020, 6, 30))),
+                               st.integers(0, 5)), min_size=0, max_size=30)
+
+
+@settings(max_examples=40, deadline=None)
+@given(_versions, st.sampled_from([1, 7, 31, 400]))
+def test_validity_end_matches_brute_force(spark, data, bucket_days):
+    rows = [(k, None if d is None else dt.datetime(d.year, d.month, d.day), i) for k, d, i in data]
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
+    got = sorted(((r.k, r.s, r.id, r.e) for r in
+                  validity_end(df, ["k"], "s", ["id"], name="e", bucket_days=bucket_days).collect()),
+                 key=lambda r: (_sort_key(r[0]), _sort_key(r[1]), r[2], _sort_key(r[3])))
+    want = []
+    for key in {r[0] for r in rows}:
+        group = sorted((r for r in rows if r[0] == key), key=lambda r: (_sort_key(r[1]), r[2]))
+        for i, r in enumerate(group):
+            nxt = group[i + 1][1] if i + 1 < len(group) else None
+            want.append((*r, None if nxt is None else nxt.date() - dt.timedelta(days=1)))
+    want.sort(key=lambda r: (_sort_key(r[0]), _sort_key(r[1]), r[2], _sort_key(r[3])))
+    assert got == want
