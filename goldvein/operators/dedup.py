@@ -37,18 +37,35 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     return picked.select(*[F.col(k) if k in keys else F.col(f"_best.{k}") for k in df.columns])
 
 
-def superseded_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def superseded_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], spread: int = 64) -> DataFrame:
     """The rows :func:`dedup_latest` drops, NULL keys left out.
 
     Ranked with the same ordering (``order_by`` then the remaining columns,
     descending, NULL last), so together with the kept rows they make up every
     non-NULL-key row exactly once.
+
+    A key's rows are first split into up to ``spread`` sub-groups by a hash of
+    the whole row, so exact copies stay together and a key holding a large
+    share of the rows is ranked in many tasks. Every row below the top of its
+    sub-group is dropped by deduplication; a sub-group's top is dropped unless
+    it equals the key's maximum, which comes from the map-side-combined
+    aggregate that :func:`dedup_latest` uses.
     """
     rest = _tiebreak(df, keys, order_by)
-    order = [F.col(c).desc_nulls_last() for c in [*order_by, *rest]]
+    ranked_cols = [*order_by, *rest]
+    order = [F.col(c).desc_nulls_last() for c in ranked_cols]
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    ranked = df.filter(not_null).withColumn("_rn", F.row_number().over(W.partitionBy(*keys).orderBy(*order)))
-    return ranked.filter(F.col("_rn") > 1).drop("_rn")
+    rows = (df.filter(not_null)
+            .withColumn("_sub", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+            .withColumn("_rn", F.row_number().over(W.partitionBy(*keys, "_sub").orderBy(*order))))
+    below = rows.filter(F.col("_rn") > 1).select(*df.columns)
+    best = (df.filter(not_null).groupBy(*keys)
+            .agg(F.max(F.struct(*[F.col(c) for c in ranked_cols])).alias("_best")))
+    tops = (rows.filter(F.col("_rn") == 1)
+            .withColumn("_row", F.struct(*[F.col(c) for c in ranked_cols]))
+            .join(best, list(keys), "left"))
+    losing_tops = tops.filter(~F.col("_row").eqNullSafe(F.col("_best"))).select(*df.columns)
+    return below.unionByName(losing_tops)
