@@ -3,7 +3,8 @@
 A left outer equi-join sends every row with a NULL key to the same shuffle
 partition, although such rows can never match. ``lookup`` gives those rows a
 spread value from a hash of the row, added as a second join key that is 0 on
-the right side, so unmatched rows scatter across partitions. Skew on real key
+the right side, so unmatched rows scatter across partitions (the plan shows
+both columns in the join's hash partitioning). Skew on real key
 values is left to adaptive execution, which splits an oversized left-side
 partition of a sort-merge join; small dimension tables are broadcast by the
 planner after it has measured them.
@@ -17,6 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _zero_of(c: Column) -> Column:
+    """0 for every row, written so the optimizer cannot fold it to a constant.
+
+    A literal 0 would be folded into a join filter, and the join would then
+    be partitioned on the key alone, sending every NULL-key row to one task.
+    """
+    return F.pmod(F.xxhash64(c), F.lit(1))
+
+
 def lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
            cols: Sequence[Column | str]) -> DataFrame:
     """Add ``cols`` of ``right`` to every row of ``left`` where the keys are equal.
@@ -30,7 +40,7 @@ def lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Colum
                        .otherwise(F.lit(0).cast("long")))
     rk = (right.select(right_key.alias("_rk"), *cols)
           .filter(F.col("_rk").isNotNull())
-          .withColumn("_rs", F.lit(0).cast("long")))
+          .withColumn("_rs", _zero_of(F.col("_rk"))))
     joined = lk.join(rk, (F.col("_lk") == F.col("_rk")) & (F.col("_ls") == F.col("_rs")), "left")
     return joined.drop("_lk", "_ls", "_rk", "_rs")
 
@@ -44,6 +54,6 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: Column, parent_key:
     ck = ck.withColumn("_cs", F.when(F.col("_ck").isNull(), F.xxhash64(*[F.col(c) for c in child.columns]))
                        .otherwise(F.lit(0).cast("long")))
     pk = (parent.select(parent_key.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-          .withColumn("_ps", F.lit(0).cast("long")))
+          .withColumn("_ps", _zero_of(F.col("_pk"))))
     cond = (F.col("_ck") == F.col("_pk")) & (F.col("_cs") == F.col("_ps"))
     return ck.join(pk, cond, "left_anti").drop("_ck", "_cs")

@@ -40,3 +40,21 @@ def test_measures_aggregate_before_the_dimension_join(spark, sf):
     # The fact side reaches the join already grouped by product key.
     join_at = text.find("Join")
     assert join_at > 0 and "HashAggregate" in text[join_at:]
+
+
+def test_null_keys_spread_across_join_partitions(spark):
+    from pyspark.sql import functions as F
+    from goldvein.operators.joins import lookup, orphans
+    left = spark.range(4000).select(F.when(F.col("id") < 0, F.col("id")).alias("k"), F.col("id").alias("v"))
+    right = spark.range(100).select(F.col("id").alias("k2"), (F.col("id") * 2).alias("w"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for joined in (lookup(left, right, F.col("k"), F.col("k2"), [F.col("w")]),
+                       orphans(left, right, F.col("k"), F.col("k2"))):
+            sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 4000 and max(sizes) < 1000
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
