@@ -37,15 +37,18 @@ def by_key_then(fact_agg: DataFrame, dim: DataFrame, key: str, cols: Sequence[st
 
 
 def attach_few(rows: DataFrame, dim: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Attach dimension columns to a handful of rows (a top-k result).
+    """Attach dimension columns to a top-k result of at most a few rows.
 
-    The dimension is first cut down to the wanted keys with a semi-join
-    against the broadcast key list (at most a few rows), so the full
-    dimension is scanned once and never shuffled.
+    The few rows are computed once and fetched (their number is the ``n`` of
+    the ranking), and the dimension is read with an ``IN`` filter on their
+    keys, which reaches the Parquet scan, so the dimension is never shuffled
+    and the ranked aggregate is not computed a second time.
     """
-    wanted = dim.select(key, *cols).join(F.broadcast(rows.select(key).filter(F.col(key).isNotNull())),
-                                         key, "left_semi")
-    return rows.join(wanted, key, "left")
+    top = rows.collect()
+    keys = [r[key] for r in top if r[key] is not None]
+    wanted = dim.select(key, *cols).filter(F.col(key).isin(keys))
+    few = rows.sparkSession.createDataFrame(top, rows.schema)
+    return few.join(wanted, key, "left")
 
 
 # ------------------------------------------------------------ exploration
