@@ -297,6 +297,39 @@ def category_share(fact: DataFrame, prod: DataFrame) -> DataFrame:
             .orderBy(*order_by_measure("total_sales", ["category"], False)))
 
 
+def sales_by_country_year(fact: DataFrame, cust: DataFrame) -> DataFrame:
+    """Per order year and customer country: sales, units and distinct buyers.
+
+    Dated lines are first reduced to one row per (year, customer key), so the
+    dimension join sees one row per buyer and year, and buyers are counted
+    without a distinct aggregate (each key has one country). Lines without a
+    known customer fall in the NULL country and add no buyer.
+    """
+    per = (dated(fact).groupBy(F.year("order_date").alias("order_year"), "customer_key")
+           .agg(F.sum(F.col("sales_amount").cast("long")).alias("s"), F.sum(F.col("quantity").cast("long")).alias("q")))
+    named = by_key_then(per, cust, "customer_key", ["country"])
+    return (named.groupBy("order_year", "country")
+            .agg(F.sum("s").alias("total_sales"), F.sum("q").alias("total_quantity"),
+                 F.count("customer_key").alias("total_customers"))
+            .select(F.col("order_year").cast("int").alias("order_year"), "country", "total_sales",
+                    "total_quantity", "total_customers")
+            .orderBy("order_year", F.col("total_sales").desc_nulls_last(), F.col("country").asc_nulls_first()))
+
+
+def product_line_share(fact: DataFrame, prod: DataFrame) -> DataFrame:
+    """Per order year and product line: sales and their share of the year's sales as text."""
+    per = (dated(fact).groupBy(F.year("order_date").alias("order_year"), "product_key")
+           .agg(F.sum(F.col("sales_amount").cast("long")).alias("s")))
+    named = by_key_then(per, prod, "product_key", ["product_line"])
+    lines = named.groupBy("order_year", "product_line").agg(F.sum("s").alias("total_sales"))
+    # One row per (year, line), so the per-year window is small.
+    year_sales = F.sum("total_sales").over(W.partitionBy("order_year"))
+    out = lines.select("order_year", "product_line", "total_sales", year_sales.alias("year_sales"))
+    return (out.select(F.col("order_year").cast("int").alias("order_year"), "product_line", "total_sales",
+                       "year_sales", G.percent_text("total_sales", "year_sales").alias("percentage_of_sales"))
+            .orderBy("order_year", F.col("total_sales").desc_nulls_last(), F.col("product_line").asc_nulls_first()))
+
+
 # ------------------------------------------------------------------------
 # Independent DuckDB statements of the questions above, over the raw feeds.
 # Sums are cast back to bigint; rankings break ties as the Spark code does.
@@ -459,3 +492,30 @@ from (
       select p.category, cast(sum(f.sales_amount) as bigint) as total_sales
       from fact_sales f left join dim_products p on f.product_key = p.product_key group by p.category) c) s) t
 order by total_sales desc nulls last, category nulls first""")
+
+SALES_BY_COUNTRY_YEAR_SQL = star_sql("""
+select cast(year(f.order_date) as integer) as order_year, c.country, cast(sum(f.sales_amount) as bigint) as total_sales,
+  cast(sum(f.quantity) as bigint) as total_quantity, count(distinct f.customer_key) as total_customers
+from fact_sales f left join dim_customers c on f.customer_key = c.customer_key
+where f.order_date is not null
+group by 1, 2 order by order_year, total_sales desc nulls last, country nulls first""")
+
+PRODUCT_LINE_SHARE_SQL = star_sql("""
+select order_year, product_line, total_sales, year_sales,
+  case when h is null then '%'
+       else (case when neg and h > 0 then '-' else '' end) || cast(h // 100 as varchar)
+            || case when h % 100 = 0 then '' when h % 10 = 0 then '.' || cast((h % 100) // 10 as varchar)
+                    else '.' || lpad(cast(h % 100 as varchar), 2, '0') end || '%' end as percentage_of_sales
+from (
+  select *, (20000 * abs(cast(total_sales as hugeint)) + abs(year_sales))
+              // nullif(2 * abs(cast(year_sales as hugeint)), 0) as h,
+    (total_sales < 0) != (year_sales < 0) as neg
+  from (
+    select order_year, product_line, total_sales,
+      cast(sum(total_sales) over (partition by order_year) as bigint) as year_sales
+    from (
+      select cast(year(f.order_date) as integer) as order_year, p.product_line,
+        cast(sum(f.sales_amount) as bigint) as total_sales
+      from fact_sales f left join dim_products p on f.product_key = p.product_key
+      where f.order_date is not null group by 1, 2) l) s) t
+order by order_year, total_sales desc nulls last, product_line nulls first""")

@@ -182,6 +182,14 @@ def category_share(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAUL
     return analytics.category_share(*_gold(spark, source_dir, as_of, "fact_sales", "dim_products"))
 
 
+def sales_by_country_year(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics.sales_by_country_year(*_gold(spark, source_dir, as_of, "fact_sales", "dim_customers"))
+
+
+def product_line_share(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics.product_line_share(*_gold(spark, source_dir, as_of, "fact_sales", "dim_products"))
+
+
 # ---------------------------------------------------------------- reports
 
 

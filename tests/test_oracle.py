@@ -58,11 +58,13 @@ CASES = {
     "bronze_load": (jobs.bronze_load, warehouse.BRONZE_LOAD_SQL),
     "warehouse_refresh": (jobs.warehouse_refresh, warehouse.WAREHOUSE_REFRESH_SQL),
     "profile_tables": (jobs.profile_tables, warehouse.PROFILE_TABLES_SQL),
+    "sales_by_country_year": (jobs.sales_by_country_year, analytics.SALES_BY_COUNTRY_YEAR_SQL),
+    "product_line_share": (jobs.product_line_share, analytics.PRODUCT_LINE_SHARE_SQL),
 }
 
 # Sort order is part of these results.
 ORDERED = {"sales_trend", "cumulative_sales", "product_yoy", "product_hierarchy", "kpi_summary", "top_products",
-           "bottom_products", "dq_sales_rule", "category_share"}
+           "bottom_products", "dq_sales_rule", "category_share", "sales_by_country_year", "product_line_share"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
