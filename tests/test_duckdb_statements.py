@@ -5,7 +5,7 @@ import os
 import pytest
 
 from goldvein.plans import analytics, gold, jobs, profile, quality, reports, warehouse
-from tests.oracle import differences, duck
+from tests.duckdb_compare import differences, duck
 
 CASES = {
     "sales_trend": (jobs.sales_trend, analytics.SALES_TREND_SQL),

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from goldvein.plans import analytics, jobs, quality
+from goldvein.plans import jobs, quality
 from goldvein.plans.warehouse import built_warehouse
 
 
