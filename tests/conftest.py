@@ -12,6 +12,7 @@ def spark():
     from pyspark.sql import SparkSession
     session = (SparkSession.builder.master("local[4]").appName("goldvein-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="goldvein-test-catalog-"))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
