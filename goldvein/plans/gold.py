@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldvein import functions as G
-from goldvein.operators.joins import lookup
+from goldvein.operators.joins import frequent_values, lookup
 from goldvein.operators.keys import surrogate_key
 from goldvein.operators.versions import current_rows
 from goldvein.plans.silver import SILVER_TABLES_SQL_CTES
@@ -78,10 +78,15 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Clean order lines with dimension surrogate keys in place of natural keys.
 
     Lines join the current product version whatever their order date.
+    Product numbers and customer ids that hold a large share of the lines
+    (found from a sample of the lines) are salted in the joins, so one hot
+    customer or best-selling product does not land in a single task.
     """
+    hot = frequent_values(sales, {"product": G.match_key(F.col("sls_prd_key")), "customer": F.col("sls_cust_id")})
     f = lookup(sales, products, G.match_key(F.col("sls_prd_key")), G.match_key(F.col("product_number")),
-               [F.col("product_key")])
-    f = lookup(f, customers, F.col("sls_cust_id"), F.col("customer_id"), [F.col("customer_key")])
+               [F.col("product_key")], hot=hot["product"])
+    f = lookup(f, customers, F.col("sls_cust_id"), F.col("customer_id"), [F.col("customer_key")],
+               hot=hot["customer"])
     return f.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

@@ -58,3 +58,31 @@ def test_null_keys_spread_across_join_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_hot_keys_are_salted_and_results_unchanged(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+    from goldvein.operators.joins import frequent_values, lookup
+    # 80% of the rows share key 7; the rest are spread over 50 keys or NULL.
+    left = spark.range(5000).select(
+        F.when(F.col("id") % 5 != 0, F.lit(7)).when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise(F.col("id") % 50).cast("long").alias("k"), F.col("id").alias("v"))
+    right = spark.range(60).select(F.col("id").alias("k2"), (F.col("id") * 10).alias("w")).unionByName(
+        spark.createDataFrame([(7, -1)], "k2 long, w long"))
+    hot = frequent_values(left, {"k": F.col("k"), "v": F.col("v")}, min_share=0.2)
+    assert hot == {"k": [7], "v": []}
+    hot = hot["k"]
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = lookup(left, right, F.col("k"), F.col("k2"), [F.col("w")], hot=hot, spread=16)
+        plain = lookup(left, right, F.col("k"), F.col("k2"), [F.col("w")])
+        assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+        sizes = [r[1] for r in salted.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 0.5 * sum(sizes)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
