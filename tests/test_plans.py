@@ -86,3 +86,27 @@ def test_hot_keys_are_salted_and_results_unchanged(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_version_and_superseded_windows_do_not_partition_by_key_alone(spark):
+    import datetime as dt
+    import re
+
+    from pyspark.sql import functions as F
+    from goldvein.operators.dedup import superseded_rows
+    from goldvein.operators.versions import validity_end
+
+    def exchanges(df):
+        return [line for line in plan(df).splitlines() if "Exchange hashpartitioning(" in line]
+
+    # One key holds every row: the windows must partition on a finer value than the key.
+    hot = F.when(F.col("id") >= 0, F.lit("HOT"))
+    versions = spark.range(3000).select(hot.alias("k"),
+                                        F.timestamp_add("DAY", F.col("id"), F.lit(dt.datetime(2015, 1, 1))).alias("s"),
+                                        F.col("id").alias("id"))
+    # Rows are exchanged on (key, bucket); only the one-row-per-bucket table is exchanged on the key.
+    lines = exchanges(validity_end(versions, ["k"], "s", ["id"], name="e"))
+    assert any(re.search(r"hashpartitioning\(k#\d+, _b#\d+L?, \d+\)", line) for line in lines)
+    rows = spark.range(3000).select(hot.alias("k"), (F.col("id") % 97).alias("d"), F.col("id").alias("x"))
+    lines = exchanges(superseded_rows(rows, ["k"], ["d"]))
+    assert any(re.search(r"hashpartitioning\(k#\d+, _sub#\d+L?, \d+\)", line) for line in lines)
