@@ -229,13 +229,15 @@ def sales_trend(fact: DataFrame) -> DataFrame:
             .orderBy("order_date", "order_date2"))
 
 
-def approx_sales_trend(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_sales_trend(fact: DataFrame, rsd: float = 0.0125) -> DataFrame:
     """As :func:`sales_trend`, with distinct buyers estimated by HyperLogLog++.
 
-    ``rsd`` is the relative standard deviation of the estimate; the default
-    keeps estimates well inside 5% while each month's sketch stays a few
-    kilobytes however many lines it holds. The estimate is capped by the
-    month's count of non-NULL keys, which it can never truly exceed.
+    ``rsd`` picks the sketch precision: 0.0125 gives 2^13 registers (about
+    6.5 KB per month, whatever the number of lines) and a standard error of
+    about 1.15%, so a 5% error is more than four standard errors away; small
+    months are counted almost exactly by the sketch's linear-counting range.
+    The estimate is capped by the month's count of non-NULL keys, which it
+    can never truly exceed.
     """
     return (_month_groups(fact).groupBy("order_date", "order_date2")
             .agg(F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
