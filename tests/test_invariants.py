@@ -57,7 +57,9 @@ def test_quality_report_agrees_with_checks(spark, sf):
     assert len(report) == 14
 
 
-def test_approximate_buyers_stay_within_bounds(spark, sf):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_approximate_buyers_stay_within_bounds(spark, data_dir, name):
+    sf = os.path.join(data_dir, name)
     exact = {r.order_date2: r.total_customers for r in jobs.sales_trend(spark, sf).collect()}
     approx = jobs.approx_sales_trend(spark, sf).collect()
     assert {r.order_date2 for r in approx} == set(exact)
