@@ -84,15 +84,25 @@ def lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Colum
     return joined.drop("_lk", "_ls", "_rk", "_rs")
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column) -> DataFrame:
+def orphans(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column,
+            hot: Sequence = (), spread: int = 64) -> DataFrame:
     """Child rows whose key matches no parent key; a NULL child key is an orphan.
 
     NULL parent keys hide nothing (unlike ``NOT IN`` over a set holding NULL).
+    Child rows whose key is in ``hot`` are spread over ``spread`` partitions,
+    with the matching parent keys repeated once per spread value.
     """
+    row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
     ck = child.withColumn("_ck", child_key)
-    ck = ck.withColumn("_cs", F.when(F.col("_ck").isNull(), F.xxhash64(*[F.col(c) for c in child.columns]))
-                       .otherwise(F.lit(0).cast("long")))
-    pk = (parent.select(parent_key.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-          .withColumn("_ps", _zero_of(F.col("_pk"))))
+    salt = F.when(F.col("_ck").isNull(), row_hash)
+    if hot:
+        salt = salt.when(F.col("_ck").isin(list(hot)), F.pmod(row_hash, F.lit(spread)))
+    ck = ck.withColumn("_cs", salt.otherwise(F.lit(0).cast("long")))
+    pk = parent.select(parent_key.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    if hot:
+        copies = F.when(F.col("_pk").isin(list(hot)), F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long")))
+        pk = pk.withColumn("_ps", F.explode(F.coalesce(copies, F.array(_zero_of(F.col("_pk"))))))
+    else:
+        pk = pk.withColumn("_ps", _zero_of(F.col("_pk")))
     cond = (F.col("_ck") == F.col("_pk")) & (F.col("_cs") == F.col("_ps"))
     return ck.join(pk, cond, "left_anti").drop("_ck", "_cs")

@@ -9,7 +9,7 @@ job and stores the result as a quality table.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from goldvein import functions as G
 from goldvein.operators import quality as Q
 from goldvein.operators.dedup import superseded_rows
-from goldvein.operators.joins import lookup, orphans
+from goldvein.operators.joins import frequent_values, lookup, orphans
 from goldvein.plans.gold import star_sql
 from goldvein.plans.silver import DEFAULT_AS_OF, OLDEST_BIRTHDATE
 from goldvein.plans.warehouse import Warehouse, built_warehouse
@@ -32,6 +32,21 @@ class Layers:
     source_dir: str
     warehouse: Warehouse
     as_of: dt.date
+    _hot: dict[str, dict[str, list]] = field(default_factory=dict)
+
+    def hot_sales_keys(self) -> dict[str, list]:
+        """Product match keys and customer ids holding a large share of the clean order lines."""
+        if "sales" not in self._hot:
+            self._hot["sales"] = frequent_values(self.silver("silver_sales"), {
+                "product": G.match_key(F.col("sls_prd_key")), "customer": F.col("sls_cust_id")})
+        return self._hot["sales"]
+
+    def hot_fact_keys(self) -> dict[str, list]:
+        """Product and customer surrogate keys holding a large share of the fact rows."""
+        if "fact" not in self._hot:
+            self._hot["fact"] = frequent_values(self.gold("fact_sales"), {
+                "product": F.col("product_key"), "customer": F.col("customer_key")})
+        return self._hot["fact"]
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> "Layers":
@@ -146,9 +161,11 @@ def dq_orphans(layers: Layers) -> DataFrame:
         F.lit("product_without_category").alias("check_name"), F.col("prd_key").alias("record"))
     no_sales = orphans(prods, sales, G.match_key(F.col("prd_key")), G.match_key(F.col("sls_prd_key"))).select(
         F.lit("product_without_sales").alias("check_name"), F.col("prd_key").alias("record"))
-    no_cust = orphans(sales, custs, F.col("sls_cust_id"), F.col("cst_id")).select(
+    hot = layers.hot_sales_keys()
+    no_cust = orphans(sales, custs, F.col("sls_cust_id"), F.col("cst_id"), hot=hot["customer"]).select(
         F.lit("sale_without_customer").alias("check_name"), F.col("sls_ord_num").alias("record"))
-    no_prod = orphans(sales, prods, G.match_key(F.col("sls_prd_key")), G.match_key(F.col("prd_key"))).select(
+    no_prod = orphans(sales, prods, G.match_key(F.col("sls_prd_key")), G.match_key(F.col("prd_key")),
+                      hot=hot["product"]).select(
         F.lit("sale_without_product").alias("check_name"), F.col("sls_ord_num").alias("record"))
     return no_cat.unionByName(no_sales).unionByName(no_cust).unionByName(no_prod)
 
@@ -170,8 +187,11 @@ def dq_join_fanout(layers: Layers) -> DataFrame:
 def dq_star_integrity(layers: Layers) -> DataFrame:
     """Fact rows pointing to no product or no customer of the star schema."""
     fact = layers.gold("fact_sales")
-    no_prod = orphans(fact, layers.gold("dim_products"), F.col("product_key"), F.col("product_key"))
-    no_cust = orphans(fact, layers.gold("dim_customers"), F.col("customer_key"), F.col("customer_key"))
+    hot = layers.hot_fact_keys()
+    no_prod = orphans(fact, layers.gold("dim_products"), F.col("product_key"), F.col("product_key"),
+                      hot=hot["product"])
+    no_cust = orphans(fact, layers.gold("dim_customers"), F.col("customer_key"), F.col("customer_key"),
+                      hot=hot["customer"])
     return (no_prod.select(F.lit("fact_without_product").alias("check_name"), "order_number")
             .unionByName(no_cust.select(F.lit("fact_without_customer").alias("check_name"), "order_number")))
 

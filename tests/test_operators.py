@@ -115,3 +115,12 @@ def test_validity_end_matches_brute_force(spark, data, bucket_days):
             want.append((*r, None if nxt is None else nxt.date() - dt.timedelta(days=1)))
     want.sort(key=lambda r: (_sort_key(r[0]), _sort_key(r[1]), r[2], _sort_key(r[3])))
     assert got == want
+
+
+def test_orphans_with_hot_keys_match_plain(spark):
+    child = spark.createDataFrame([(7,)] * 50 + [(1,), (2,), (None,), (9,), (9,)], "k int")
+    parent = spark.createDataFrame([(7,), (1,), (None,)], "p int")
+    plain = Counter(r.k for r in orphans(child, parent, F.col("k"), F.col("p")).collect())
+    for hot in ([7], [9], [7, 9, 2]):
+        salted = Counter(r.k for r in orphans(child, parent, F.col("k"), F.col("p"), hot=hot, spread=8).collect())
+        assert salted == plain == Counter({2: 1, None: 1, 9: 2})
