@@ -74,15 +74,22 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_key(rows, [F.col(c).asc_nulls_first() for c in DIM_PRODUCT_ORDER], "product_key")
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def hot_sales_keys(sales: DataFrame) -> dict[str, list]:
+    """Product match keys and customer ids holding a large share of the order lines."""
+    return frequent_values(sales, {"product": G.match_key(F.col("sls_prd_key")), "customer": F.col("sls_cust_id")})
+
+
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+               hot: dict[str, list] | None = None) -> DataFrame:
     """Clean order lines with dimension surrogate keys in place of natural keys.
 
     Lines join the current product version whatever their order date.
     Product numbers and customer ids that hold a large share of the lines
-    (found from a sample of the lines) are salted in the joins, so one hot
-    customer or best-selling product does not land in a single task.
+    (``hot``, found from a sample of the lines when not given) are salted in
+    the joins, so one hot customer or best-selling product does not land in
+    a single task.
     """
-    hot = frequent_values(sales, {"product": G.match_key(F.col("sls_prd_key")), "customer": F.col("sls_cust_id")})
+    hot = hot_sales_keys(sales) if hot is None else hot
     f = lookup(sales, products, G.match_key(F.col("sls_prd_key")), G.match_key(F.col("product_number")),
                [F.col("product_key")], hot=hot["product"])
     f = lookup(f, customers, F.col("sls_cust_id"), F.col("customer_id"), [F.col("customer_key")],

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from goldvein import functions as G
 from goldvein.operators import quality as Q
 from goldvein.operators.dedup import superseded_rows
-from goldvein.operators.joins import frequent_values, lookup, orphans
-from goldvein.plans.gold import star_sql
+from goldvein.operators.joins import lookup, orphans
+from goldvein.plans.gold import hot_sales_keys, star_sql
 from goldvein.plans.silver import DEFAULT_AS_OF, OLDEST_BIRTHDATE
 from goldvein.plans.warehouse import Warehouse, built_warehouse
 from goldvein.sources.schemas import SILVER_OF_FEED
@@ -35,17 +35,18 @@ class Layers:
     _hot: dict[str, dict[str, list]] = field(default_factory=dict)
 
     def hot_sales_keys(self) -> dict[str, list]:
-        """Product match keys and customer ids holding a large share of the clean order lines."""
+        """Product match keys and customer ids holding a large share of the clean order lines.
+
+        Taken from the gold build, which found them while salting the fact joins.
+        """
         if "sales" not in self._hot:
-            self._hot["sales"] = frequent_values(self.silver("silver_sales"), {
-                "product": G.match_key(F.col("sls_prd_key")), "customer": F.col("sls_cust_id")})
+            self._hot["sales"] = self.warehouse.hot_keys or hot_sales_keys(self.silver("silver_sales"))
         return self._hot["sales"]
 
     def hot_fact_keys(self) -> dict[str, list]:
         """Product and customer surrogate keys holding a large share of the fact rows."""
         if "fact" not in self._hot:
-            self._hot["fact"] = frequent_values(self.gold("fact_sales"), {
-                "product": F.col("product_key"), "customer": F.col("customer_key")})
+            self._hot["fact"] = self.warehouse.hot_surrogate_keys()
         return self._hot["fact"]
 
     @classmethod

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goldvein import functions as G
 from goldvein.plans import gold, reports, silver
 from goldvein.plans.gold import star_sql
 from goldvein.sources.feeds import CORRUPT, csv_ingest, feed_path, read_feed, rejected_flag, spread_to_cluster
@@ -61,6 +62,7 @@ class Warehouse:
     register: bool = True
     parallel: int = 4
     store: TableStore = field(init=False)
+    hot_keys: dict[str, list] = field(default_factory=dict)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     def __post_init__(self) -> None:
@@ -163,8 +165,9 @@ class Warehouse:
             "dim_products": lambda: gold.dim_products(s("silver_products"), s("silver_categories")),
         }, publish=False)
         cust, prod = (self.spark.read.parquet(r.path) for r in dims)
-        (fact_rec,) = self._write_all("gold", {"fact_sales": lambda: gold.fact_sales(s("silver_sales"), prod, cust)},
-                                      publish=False)
+        hot = gold.hot_sales_keys(s("silver_sales"))
+        (fact_rec,) = self._write_all("gold", {"fact_sales": lambda: gold.fact_sales(s("silver_sales"), prod, cust,
+                                                                                     hot=hot)}, publish=False)
         fact = self.spark.read.parquet(fact_rec.path)
         reps = self._write_all("gold", {
             "report_customers": lambda: reports.report_customers(fact, cust, self.as_of),
@@ -172,6 +175,7 @@ class Warehouse:
         }, publish=False)
         recs = [*dims, fact_rec, *reps]
         self.store.publish(recs)
+        self.hot_keys = hot
         return self.spark.createDataFrame([(r.table_name, r.rows_loaded) for r in recs],
                                           "object_name string, row_count bigint")
 
@@ -192,6 +196,19 @@ class Warehouse:
             self.append_audit(self.store.records[first:])
         return self.layer_counts(self.store.records[first:])
 
+    def hot_surrogate_keys(self) -> dict[str, list]:
+        """Dimension keys of the hot product numbers and customer ids found by the last gold build.
+
+        Read with ``IN`` filters pushed into the dimension scans; a hot natural
+        key maps to a few dimension rows, so the lists stay small.
+        """
+        hot = self.hot_keys or {"product": [], "customer": []}
+        prods = (self.gold("dim_products").filter(G.match_key(F.col("product_number")).isin(hot["product"]))
+                 .select("product_key").collect()) if hot["product"] else []
+        custs = (self.gold("dim_customers").filter(F.col("customer_id").isin(hot["customer"]))
+                 .select("customer_key").collect()) if hot["customer"] else []
+        return {"product": [r[0] for r in prods], "customer": [r[0] for r in custs]}
+
     def layer_counts(self, recs: list[LoadRecord]) -> DataFrame:
         return self.spark.createDataFrame([(r.layer, r.table_name, r.rows_loaded) for r in recs],
                                           "layer string, table_name string, row_count bigint")
