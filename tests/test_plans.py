@@ -110,3 +110,13 @@ def test_version_and_superseded_windows_do_not_partition_by_key_alone(spark):
     rows = spark.range(3000).select(hot.alias("k"), (F.col("id") % 97).alias("d"), F.col("id").alias("x"))
     lines = exchanges(superseded_rows(rows, ["k"], ["d"]))
     assert any(re.search(r"hashpartitioning\(k#\d+, _sub#\d+L?, \d+\)", line) for line in lines)
+
+
+def test_small_feeds_are_spread_and_large_ones_left_alone(spark):
+    from goldvein.sources.feeds import spread_to_cluster
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(1000).coalesce(1)
+    assert spread_to_cluster(one).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread_to_cluster(many).rdd.getNumPartitions() == cores * 2
+    assert sorted(r.id for r in spread_to_cluster(one).collect()) == list(range(1000))
