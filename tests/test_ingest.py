@@ -84,3 +84,21 @@ def test_stream_appends_each_line_once_across_restarts(spark, scratch, data_dir)
     from goldvein.plans.silver import silver_sales
     assert out.select(cols).exceptAll(silver_sales(sales).select(cols)).count() == 0
     assert silver_sales(sales).select(cols).exceptAll(out.select(cols)).count() == 0
+
+
+def test_stream_reads_csv_files(spark, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    write_text(os.path.join(incoming, "a.csv"), [
+        "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price",
+        "SO1,P-1,7,20200101,20200105,20200110,10,1,10", "SO2, P-2,8,20230231,,,,2,5"])
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    first = ingest_sales_files(spark, incoming, table, ckpt, fmt="csv").count()
+    write_text(os.path.join(incoming, "b.csv"), [
+        "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price",
+        "SO3,P-3,9,20200102,,,6,2,3"])
+    out = ingest_sales_files(spark, incoming, table, ckpt, fmt="csv")
+    got = sorted((r.sls_ord_num, r.sls_prd_key, r.sls_order_dt, r.sls_sales, r.sls_price) for r in out.collect())
+    assert first == 2
+    import datetime as dt
+    assert got == [("SO1", "P-1", dt.date(2020, 1, 1), 10, 10), ("SO2", " P-2", None, 10, 5),
+                   ("SO3", "P-3", dt.date(2020, 1, 2), 6, 3)]
