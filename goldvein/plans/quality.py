@@ -186,15 +186,24 @@ def dq_join_fanout(layers: Layers) -> DataFrame:
 
 
 def dq_star_integrity(layers: Layers) -> DataFrame:
-    """Fact rows pointing to no product or no customer of the star schema."""
-    fact = layers.gold("fact_sales")
+    """Fact rows pointing to no product or no customer of the star schema.
+
+    The fact is read once: each distinct dimension key set is attached as a
+    match marker with a skew-safe left lookup, and a row is emitted per
+    missing marker (a NULL key never matches).
+    """
+    fact = layers.gold("fact_sales").select("order_number", "product_key", "customer_key")
     hot = layers.hot_fact_keys()
-    no_prod = orphans(fact, layers.gold("dim_products"), F.col("product_key"), F.col("product_key"),
-                      hot=hot["product"])
-    no_cust = orphans(fact, layers.gold("dim_customers"), F.col("customer_key"), F.col("customer_key"),
-                      hot=hot["customer"])
-    return (no_prod.select(F.lit("fact_without_product").alias("check_name"), "order_number")
-            .unionByName(no_cust.select(F.lit("fact_without_customer").alias("check_name"), "order_number")))
+    prods = layers.gold("dim_products").select("product_key").distinct().withColumn("_has_product", F.lit(True))
+    custs = layers.gold("dim_customers").select("customer_key").distinct().withColumn("_has_customer", F.lit(True))
+    marked = lookup(fact, prods, F.col("product_key"), F.col("product_key"), [F.col("_has_product")],
+                    hot=hot["product"])
+    marked = lookup(marked, custs, F.col("customer_key"), F.col("customer_key"), [F.col("_has_customer")],
+                    hot=hot["customer"])
+    misses = F.array(F.when(F.col("_has_product").isNull(), F.lit("fact_without_product")),
+                     F.when(F.col("_has_customer").isNull(), F.lit("fact_without_customer")))
+    flat = marked.select(F.explode(misses).alias("check_name"), "order_number")
+    return flat.filter(F.col("check_name").isNotNull())
 
 
 # ----------------------------------------------------------------- report
