@@ -149,9 +149,10 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs from one list, not yet connected, that size and sketch allow to be similar."""
-    t = pa.Table.from_batches(list(batches))
-    if not t.num_rows:
+    got = [b for b in batches if b.num_rows]
+    if not got:
         return
+    t = pa.Table.from_batches(got)
     t = t.sort_by([("list", "ascending"), ("x", "ascending"), ("y", "ascending")]).combine_chunks()
     col = lambda name: t.column(name).to_numpy()
     key = packed.runs(col("list"), col("x"), col("y"))

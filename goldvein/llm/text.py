@@ -74,6 +74,16 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return _powers[base]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, *, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes data[start:end] of each span, whatever their lengths."""
+    value = (LOWER[data] if fold_case else data).astype(np.uint64)
+    value += np.uint64(1)
+    value *= _power(_BASE, len(data) + 1)[: len(data)]
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(value, out=total[1:])
+    return mix((total[end] - total[start]) * _power(_BASE_INVERSE, len(data) + 1)[start])
+
+
 def words(data: np.ndarray, at: np.ndarray, *, fold_case: bool = True) -> Words:
     """Maximal runs of non-separator bytes of each text, with a hash of their (lower-cased) bytes."""
     if not len(data):
@@ -88,14 +98,14 @@ def words(data: np.ndarray, at: np.ndarray, *, fold_case: bool = True) -> Words:
     first[edge] = inside[edge]
     last[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    doc = np.searchsorted(at, start, "right") - 1
-    value = (LOWER[data] if fold_case else data).astype(np.uint64)
-    value += np.uint64(1)
-    value *= _power(_BASE, len(data) + 1)[: len(data)]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value, out=total[1:])
-    h = (total[end] - total[start]) * _power(_BASE_INVERSE, len(data) + 1)[start]
-    return Words(start, end, doc, mix(h))
+    return Words(start, end, np.searchsorted(at, start, "right") - 1, span_hashes(data, start, end, fold_case=fold_case))
+
+
+def per_text(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, where text i has values[at[i]:at[i + 1]]."""
+    total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
+    np.cumsum(values, out=total[1:])
+    return total[at[1:]] - total[at[:-1]]
 
 
 def shingles(w: Words, n_docs: int, size: int) -> tuple[np.ndarray, np.ndarray]:
