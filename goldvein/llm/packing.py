@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goldvein.llm.scratch import Scratch
 from goldvein.operators.keys import surrogate_key
 
 #: Tokens in a sequence.
@@ -192,7 +193,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     A sequence's pieces lie one after another from offset 0. Lengths must be 1 to `capacity`.
     Pieces of one length, however many, are numbered by a distributed sort."""
     spark = pieces.sparkSession
-    pieces = surrogate_key(pieces.drop("sequence_id", "offset"), ["length", "doc_id", "piece"], "_rank")
+    # Stored first, because numbering reads its input twice.
+    pieces = Scratch(spark).save(pieces.drop("sequence_id", "offset"))
+    pieces = surrogate_key(pieces, ["length", "doc_id", "piece"], "_rank")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     first, n = {}, 1
     for length in sorted(counts):
