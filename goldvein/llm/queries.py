@@ -30,7 +30,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probabilities of low quality and of toxicity, and the verdict on the latter."""
     docs, categories = _documents(spark, folder), ["low_quality", "toxic"]
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    chain = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"), categories)
+    chain = toxicity.train(docs, labels, categories)
     return toxicity.score(docs, chain, categories).select(
         "doc_id", (F.col("toxic") >= 0.5).alias("toxic"), F.col("toxic").alias("toxic_probability"), F.col("low_quality").alias("low_quality_probability"))
 

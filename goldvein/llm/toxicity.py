@@ -108,12 +108,14 @@ class Chain(NamedTuple):
         return out
 
 
-def train(labelled: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text") -> Chain:
-    """Learn the chain from at most SAMPLE texts, each with a 0/1 column for every category.
-
-    Rows with a null category are left out. Without any labelled text all probabilities are 0.5."""
-    rows = labelled.dropna(subset=categories).select(F.col(text_col).alias("text"), *[F.col(c).cast("double").alias(c) for c in categories],
-                                                     F.xxhash64(id_col).alias("_at")).orderBy("_at").limit(SAMPLE)
+def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text") -> Chain:
+    """Learn the chain from at most SAMPLE texts; `labels` has their ids and a 0/1 column for every category.
+
+    Labels with a null category are left out. Without any labelled text all probabilities are 0.5.
+    The sample is drawn among the labels, so no text but its own leaves the scan."""
+    sample = (labels.dropna(subset=categories).select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(c) for c in categories])
+              .orderBy(F.xxhash64("_id")).limit(SAMPLE))
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "_id").drop("_id")
     counted = rows.mapInArrow(_counted(categories), "words binary, counts binary, " + ", ".join(f"`{c}` double" for c in categories)).toArrow()
     n = counted.num_rows
     words = [np.frombuffer(b.as_py(), np.uint64) for b in counted.column("words")]
