@@ -147,6 +147,19 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              packed.blobs(odd, np.arange(b - a + 1) * (SKETCH_BITS // 8))], ["set_id", "size", "tokens", "sketch"])
 
 
+def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the pairs that `_compare` finds, the one that differs least for every two groups."""
+    found = [np.column_stack([b.column(c).to_numpy() for c in ("differ", "low", "high", "a", "b")]) for b in _compare(batches)]
+    if found:
+        pairs = np.concatenate(found)
+        pairs = pairs[np.lexsort(pairs[:, [4, 3, 0, 2, 1]].T)]
+        yield _pair_rows(*pairs[packed.runs(pairs[:, 1], pairs[:, 2])[:-1]].T)
+
+
+def _pair_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c, np.int64)) for c in columns], ["differ", "low", "high", "a", "b"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs from one list, not yet connected, that size and sketch allow to be similar."""
     got = [b for b in batches if b.num_rows]
@@ -172,8 +185,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
             ok = 7 * (differ + apart[i] + apart[j]) <= size[i] + size[j]
             if ok.any():
-                x, y = sets[i[ok]], sets[j[ok]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+                i, j = i[ok], j[ok]
+                yield _pair_rows(differ[ok], np.minimum(comp[i], comp[j]), np.maximum(comp[i], comp[j]), np.minimum(sets[i], sets[j]), np.maximum(sets[i], sets[j]))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,6 +222,21 @@ def _signatures(sets: DataFrame) -> DataFrame:
     return sets.select("set_id", F.explode(F.concat(F.when(near, singles).otherwise(none), F.when(light, pairs).otherwise(none))).alias("list"))
 
 
+def _open_pairs(rows: DataFrame, sets: DataFrame, known: DataFrame, find, n: int, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of sets that share a list but no known group. Long lists are dealt out as pairs of blocks."""
+    about = scratch.save(sets.join(known, F.col("set_id") == F.col("node"), "left")
+                         .select("set_id", "size", "sketch", (F.col("size") - F.size("tokens")).alias("unshared"),
+                                 F.coalesce("component", "set_id").alias("component")))
+    lists = rows.join(about.select("set_id", "component"), "set_id").groupBy("list")
+    open_lists = (lists.agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low <> high").select("list", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
+    return (rows.join(open_lists, "list").withColumn("block", F.expr("pmod(xxhash64(set_id, 1), blocks)"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumn("x", F.least("block", "other").cast("int")).withColumn("y", F.greatest("block", "other").cast("int"))
+            .join(about, "set_id").select("list", "x", "y", "block", "set_id", "component", "size", "unshared", "sketch")
+            .repartition(n, "list", "x", "y").mapInArrow(find, "differ long, low long, high long, a long, b long").select("a", "b").distinct())
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) of every text: the groups that exact Jaccard links connect.
 
@@ -232,21 +260,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pivots = rows.groupBy("list").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a <> z").drop("z")
     links = scratch.save(_verified(rows.join(pivots, "list").where("set_id <> a").select("a", F.col("set_id").alias("b")).distinct(), sets))
 
-    # Then, exactly, the members of a list that are not connected yet against each other.
-    known = components(links)
-    about = scratch.save(sets.join(known, F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "size", "sketch", (F.col("size") - F.size("tokens")).alias("unshared"),
-                     F.coalesce("component", "set_id").alias("component")))
-    rows = rows.join(about.select("set_id", "component"), "set_id")
-    open_lists = (rows.groupBy("list").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low <> high").select("list", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    block = F.expr("pmod(xxhash64(set_id, 1), blocks)")
-    pairs = (rows.drop("component").join(open_lists, "list").withColumn("block", block)
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .withColumn("x", F.least("block", "other").cast("int")).withColumn("y", F.greatest("block", "other").cast("int"))
-             .join(about, "set_id").select("list", "x", "y", "block", "set_id", "component", "size", "unshared", "sketch")
-             .repartition(n, "list", "x", "y").mapInArrow(_compare, "a long, b long").distinct())
-    groups = components(links.union(_verified(pairs, sets)))
+    # Then the closest members of groups that meet in a list, which joins most groups that belong
+    # together; and last, exactly, all members that are still apart.
+    for find in (_closest, _compare):
+        links = scratch.save(links.union(_verified(_open_pairs(rows, sets, components(links), find, n, scratch), sets)))
+    groups = components(links)
     scratch.drop()
 
     members = kept.save(set_ids(docs, id_col, text_col).join(groups, F.col("set_id") == F.col("node"), "left")
