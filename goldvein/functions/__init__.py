@@ -182,19 +182,20 @@ def repair_sales(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) ->
 
     When sales is NULL, not positive, or differs from ``qty * |price|``, the
     product is used; a positive sales with a NULL quantity or price is kept.
-    Reads raw values only: pair it with :func:`repair_price` in one select.
+    Reads raw values only: pair it with :func:`repair_price` in one select. A
+    product too large for an int gives NULL, so that one line can't stop a load.
     """
     s = col(sales)
     expected = col(qty).cast("long") * F.abs(col(price).cast("long"))
     fixed = F.when(s.isNull() | (s <= 0) | (s.cast("long") != expected), expected).otherwise(s)
-    return fixed.cast("int")
+    return fixed.try_cast("int")
 
 
 def repair_price(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
     """Clean unit price: a NULL or non-positive price becomes ``|sales| div qty``."""
     p = col(price)
     derived = _div(F.abs(col(sales).cast("long")), col(qty).cast("long"))
-    return F.when(p.isNull() | (p <= 0), derived).otherwise(p).cast("int")
+    return F.when(p.isNull() | (p <= 0), derived).otherwise(p).try_cast("int")
 
 
 # --------------------------------------------------------------- formatting

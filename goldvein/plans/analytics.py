@@ -229,19 +229,37 @@ def sales_trend(fact: DataFrame) -> DataFrame:
             .orderBy("order_date", "order_date2"))
 
 
-def approx_sales_trend(fact: DataFrame, rsd: float = 0.0125) -> DataFrame:
-    """As :func:`sales_trend`, with distinct buyers estimated by HyperLogLog++.
-
-    ``rsd`` picks the sketch precision: 0.0125 gives 2^13 registers (about
-    6.5 KB per month, whatever the number of lines) and a standard error of
-    about 1.15%, so a 5% error is more than four standard errors away; small
-    months are counted almost exactly by the sketch's linear-counting range.
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, with the share still buying in each later year.
+
+    Every cohort has a row for each year from its own to the last one with sales. A
+    customer is reduced to its years of purchase before cohorts are formed."""
+    years = (fact.where("customer_key is not null and order_date is not null")
+             .groupBy("customer_key", F.year("order_date").alias("order_year")).agg(F.min("order_date").alias("first")))
+    buyers = years.groupBy("customer_key").agg(F.trunc(F.min("first"), "month").alias("cohort_month"),
+                                               F.collect_list("order_year").alias("years"))
+    last = fact.where("customer_key is not null").agg(F.year(F.max("order_date"))).first()[0] or 0
+    sizes = (buyers.groupBy("cohort_month").agg(F.count("*").alias("customers"))
+             .withColumn("order_year", F.explode(F.sequence(F.year("cohort_month"), F.lit(last)))))
+    active = buyers.select("cohort_month", F.explode("years").alias("order_year")).groupBy("cohort_month", "order_year").count()
+    found = F.coalesce("count", F.lit(0))
+    return (sizes.join(active, ["cohort_month", "order_year"], "left")
+            .select("cohort_month", "order_year", "customers", found.alias("active_customers"),
+                    (found / F.col("customers")).alias("active_share")))
+
+
+def approx_sales_trend(fact: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """As :func:`sales_trend`, with distinct buyers estimated by a HyperLogLog sketch.
+
+    A sketch has 2^``sketch_bits`` registers, whatever the number of lines: at 14 the
+    standard error is below 1%. Months of few buyers are counted exactly or within one,
+    since the sketch keeps their hashes themselves.
     The estimate is capped by the month's count of non-NULL keys, which it
     can never truly exceed.
     """
     return (_month_groups(fact).groupBy("order_date", "order_date2")
             .agg(F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
-                 F.least(F.approx_count_distinct("customer_key", rsd),
+                 F.least(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", F.lit(sketch_bits))),
                          F.count("customer_key")).alias("approx_customers"),
                  F.sum(F.col("quantity").cast("long")).alias("total_quantity"))
             .orderBy("order_date", "order_date2"))
@@ -521,3 +539,4 @@ from (
       from fact_sales f left join dim_products p on f.product_key = p.product_key
       where f.order_date is not null group by 1, 2) l) s) t
 order by order_year, total_sales desc nulls last, product_line nulls first""")
+

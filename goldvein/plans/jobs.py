@@ -170,6 +170,10 @@ def approx_sales_trend(spark: SparkSession, source_dir: str, as_of: dt.date = DE
     return analytics.approx_sales_trend(*_gold(spark, source_dir, as_of, "fact_sales"))
 
 
+def customer_cohorts(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics.customer_cohorts(*_gold(spark, source_dir, as_of, "fact_sales"))
+
+
 def cumulative_sales(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return analytics.cumulative_sales(*_gold(spark, source_dir, as_of, "fact_sales"))
 

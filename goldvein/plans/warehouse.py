@@ -91,10 +91,9 @@ class Warehouse:
         """Write several independent tables of one layer as concurrent Spark jobs.
 
         Small tables then share the cluster instead of queueing behind each
-        other. Each table is switched in (``publish``) as soon as its own
-        write succeeds, from this thread; if any write failed, the first error
-        is raised after the others finish, and the failed tables keep their
-        previous versions.
+        other. The tables are switched in (``publish``) only after all writes have
+        succeeded; if any failed, the first error is raised after the others
+        finish, and every table of the layer keeps its previous version.
         """
         recs: dict[str, LoadRecord] = {}
         errors: list[BaseException] = []
@@ -109,10 +108,10 @@ class Warehouse:
                     errors.append(exc)
                     continue
                 recs[futures[fut]] = rec
-                if publish:
-                    self.store.publish([rec])
         if errors:
             raise errors[0]
+        if publish:
+            self.store.publish([recs[n] for n in builds])
         return [recs[n] for n in builds]
 
     def bronze_load(self) -> DataFrame:
@@ -188,6 +187,7 @@ class Warehouse:
         state as an uninterrupted run.
         """
         first = len(self.store.records)
+        self.run_id = uuid.uuid4().hex[:12]
         try:
             self.bronze_load()
             self.silver_load()
@@ -241,15 +241,31 @@ def _root_for(spark: SparkSession, source_dir: str, as_of: dt.date, kind: str) -
     return workspace_root(spark, spark.sparkContext.applicationId, f"{kind}-{tag}")
 
 
+def feed_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Names, sizes and times of the feeds' files: what changes when a feed is delivered anew."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in FEEDS:
+        for at in (f"{source_dir}/{name}.parquet", f"{source_dir}/{name}"):
+            path = jvm.org.apache.hadoop.fs.Path(at)
+            fs = path.getFileSystem(conf)
+            if fs.exists(path):
+                files = fs.listFiles(path, True)
+                while files.hasNext():
+                    f = files.next()
+                    found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def built_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF,
                     fmt: str = "parquet") -> Warehouse:
-    """A warehouse over ``source_dir`` loaded once per Spark application.
+    """A warehouse over ``source_dir`` loaded once per Spark application and state of its feeds.
 
     Queries share it, so the star schema is built and stored once and every
     query reads the stored tables (pruned and filtered at the Parquet scan).
     It is private to the application and not published in the catalog.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, fmt)
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, fmt, feed_state(spark, source_dir))
     wh = _BUILT.get(key)
     if wh is None:
         wh = Warehouse(spark, source_dir, _root_for(spark, source_dir, as_of, "shared"), as_of, fmt,

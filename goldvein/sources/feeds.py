@@ -25,8 +25,8 @@ def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rename and cast the first ``len(schema)`` columns of ``df`` to ``schema``."""
-    if len(df.columns) < len(schema.fields):
+    """Rename and cast the columns of ``df`` to those of ``schema``, which must be as many."""
+    if len(df.columns) != len(schema.fields):
         raise ValueError(f"feed has {len(df.columns)} columns, schema declares {len(schema.fields)}")
     return df.select([F.col(f"`{src}`").cast(f.dataType).alias(f.name)
                       for src, f in zip(df.columns, schema.fields)])

@@ -157,7 +157,7 @@ class TableStore:
                              started, time.perf_counter() - t0, None, path)
         except Exception as exc:
             rec = LoadRecord(layer, name, None, 0, started, time.perf_counter() - t0,
-                             f"{type(exc).__name__}: {exc}"[:2000], None)
+                             f"{type(exc).__name__}: {exc}", None)
             self.records.append(rec)
             raise
         self.records.append(rec)
