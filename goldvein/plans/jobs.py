@@ -201,8 +201,9 @@ def cost_segments(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT
     return reports.cost_segments(*_gold(spark, source_dir, as_of, "dim_products"))
 
 
-def customer_segments(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.customer_segments(*_gold(spark, source_dir, as_of, "fact_sales"))
+def customer_segments(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                      months: int = reports.VIP_MONTHS, spend: int = reports.VIP_SPEND) -> DataFrame:
+    return reports.customer_segments(*_gold(spark, source_dir, as_of, "fact_sales"), months, spend)
 
 
 def sales_by_age_group(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

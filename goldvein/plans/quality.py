@@ -162,13 +162,21 @@ def dq_orphans(layers: Layers) -> DataFrame:
         F.lit("product_without_category").alias("check_name"), F.col("prd_key").alias("record"))
     no_sales = orphans(prods, sales, G.match_key(F.col("prd_key")), G.match_key(F.col("sls_prd_key"))).select(
         F.lit("product_without_sales").alias("check_name"), F.col("prd_key").alias("record"))
+    return no_cat.unionByName(no_sales).unionByName(_sales_without_parent(layers, sales, custs, prods))
+
+
+def _sales_without_parent(layers: Layers, sales: DataFrame, custs: DataFrame, prods: DataFrame) -> DataFrame:
+    """One row per sales line and missing parent, with the lines read once for both parents."""
     hot = layers.hot_sales_keys()
-    no_cust = orphans(sales, custs, F.col("sls_cust_id"), F.col("cst_id"), hot=hot["customer"]).select(
-        F.lit("sale_without_customer").alias("check_name"), F.col("sls_ord_num").alias("record"))
-    no_prod = orphans(sales, prods, G.match_key(F.col("sls_prd_key")), G.match_key(F.col("prd_key")),
-                      hot=hot["product"]).select(
-        F.lit("sale_without_product").alias("check_name"), F.col("sls_ord_num").alias("record"))
-    return no_cat.unionByName(no_sales).unionByName(no_cust).unionByName(no_prod)
+    custs = custs.select("cst_id").distinct().withColumn("_has_customer", F.lit(True))
+    prods = prods.select(G.match_key(F.col("prd_key")).alias("_product")).distinct().withColumn("_has_product", F.lit(True))
+    marked = lookup(sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id"), custs, F.col("sls_cust_id"), F.col("cst_id"),
+                    [F.col("_has_customer")], hot=hot["customer"])
+    marked = lookup(marked, prods, G.match_key(F.col("sls_prd_key")), F.col("_product"), [F.col("_has_product")], hot=hot["product"])
+    misses = F.array(F.when(F.col("_has_customer").isNull(), F.lit("sale_without_customer")),
+                     F.when(F.col("_has_product").isNull(), F.lit("sale_without_product")))
+    flat = marked.select(F.explode(misses).alias("check_name"), F.col("sls_ord_num").alias("record"))
+    return flat.filter(F.col("check_name").isNotNull())
 
 
 def dq_gender_pairs(layers: Layers) -> DataFrame:
