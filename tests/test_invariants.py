@@ -49,6 +49,14 @@ def test_checks_fire_on_dirty_feeds(spark, data_dir, check):
     assert getattr(jobs, check)(spark, os.path.join(data_dir, "odd")).count() > 0
 
 
+def test_segment_limits_take_effect(spark, sf):
+    counts = lambda **limits: {r.customer_status: r.total_customer for r in jobs.customer_segments(spark, sf, **limits).collect()}
+    usual, dear = counts(), counts(spend=10**9)
+    assert set(usual) == {"VIP", "Regular", "New"}
+    assert dear == {"Regular": usual["VIP"] + usual["Regular"], "New": usual["New"]}
+    assert set(counts(months=10_000)) == {"New"}
+
+
 def test_quality_report_agrees_with_checks(spark, sf):
     report = {(r.layer, r.check_name): (r.failures, r.passed) for r in jobs.dq_report(spark, sf).collect()}
     assert report[("bronze", "dq_int_date")][0] == jobs.dq_int_date(spark, sf).count()
