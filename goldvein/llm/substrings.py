@@ -6,7 +6,10 @@ bytes. There the Burrows-Wheeler transform of the pieces is built column-wise. E
 one more symbol in front of every piece's suffix, which inserts as many suffixes into the sorted
 order, and updates the common prefixes next to them. Neighbours with a common prefix of WINDOW
 bytes or more are the repeats. Since pieces are short, so is the number of rounds, whatever the
-texts' lengths; Spark's shuffle files carry the pieces in place of one machine's sorted files."""
+texts' lengths; Spark's shuffle files carry the pieces in place of one machine's sorted files.
+
+A phrase in very many texts gives very many pieces with one key. Their windows are dealt out
+again by a hash of the whole window, so that no task has to hold them all."""
 
 from __future__ import annotations
 
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ WINDOW = 100
 KMER = 48
 #: Windows in a piece at most.
 RUN = 64
-#: Pieces whose transform is built together; a group that must stay together may be larger.
+#: Pieces whose transform is built together. Where more share a key, each window goes by itself.
 TOGETHER = 4096
 
 
@@ -122,6 +126,11 @@ def _tandem(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray
     return out
 
 
+def _label(key: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """What keys are counted by: their partition, and all but the bits that it comes from."""
+    return key | part.astype(np.uint64) << np.uint64(48)
+
+
 def _deal_keys(n_parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,31 +155,59 @@ def _deal_keys(n_parts: int):
 
 
 def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, keys): the keys (without their lowest bits) that occur more than once, by text."""
+    """(doc_id, keys, crowded): labels of the keys that occur more than once, and more than TOGETHER times, by text."""
     got = list(batches)
     key = packed.unpacked(got, "low", np.uint32) | packed.unpacked(got, "high", np.uint16).astype(np.uint64) << np.uint64(32)
+    for_part = [np.repeat(b.column("part").to_numpy(), pc.binary_length(b.column("low")).to_numpy() // 4) for b in got]
+    key = _label(key, np.concatenate([np.zeros(0, np.int32), *for_part]))
     ids = np.repeat(packed.unpacked(got, "ids", np.int64), packed.unpacked(got, "counts", np.uint32))
     order = np.argsort(key)
     at = packed.runs(key[order])
-    order = order[np.repeat(np.diff(at) > 1, np.diff(at))]
-    order = order[np.argsort(ids[order], kind="stable")]
+    n = np.repeat(np.diff(at), np.diff(at))
+    order, crowded = order[n > 1], n[n > 1] > TOGETHER
+    by_id = np.argsort(ids[order], kind="stable")
+    order, crowded = order[by_id], crowded[by_id]
     at = packed.runs(ids[order])
-    yield pa.RecordBatch.from_arrays([pa.array(ids[order][at[:-1]]), packed.blobs(key[order], at)], ["doc_id", "keys"])
+    yield pa.RecordBatch.from_arrays([pa.array(ids[order][at[:-1]]), packed.blobs(key[order], at), packed.blobs(key[order][crowded], np.concatenate([[0], np.cumsum(crowded)])[at])],
+                                     ["doc_id", "keys", "crowded"])
+
+
+PIECES = ["part", "key", "ids", "starts", "sizes", "bytes", "known_ids", "known_starts", "known_sizes", "windows", "window_keys", "window_ids", "window_starts"]
 
 
-PIECES = ["part", "key", "ids", "starts", "sizes", "bytes", "known_ids", "known_starts", "known_sizes"]
+def _windows(data: np.ndarray, key: np.ndarray, first: np.ndarray, size: np.ndarray, ids: np.ndarray, start: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The different windows of some pieces, as hash, key, text and place of each one's first
+    occurrence, and the spans (text, start, size) that their other occurrences cover."""
+    n = size - WINDOW + 1
+    shift = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    first, start, key, ids = np.repeat(first, n) + shift, np.repeat(start, n) + shift, np.repeat(key.astype(np.uint32), n), np.repeat(ids, n)
+    h = span_hashes(data, first, first + WINDOW) if len(first) else np.zeros(0, np.uint64)
+    later = _later(h, key, ids, start)
+    doc, begin, end = _merged(ids[later], start[later], start[later] + WINDOW)
+    return [a[~later] for a in (h, key, ids, start)], [doc, begin, end - begin]
+
+
+def _later(h: np.ndarray, key: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which windows also occur in a text of smaller id, or further to the front."""
+    order = np.lexsort((start, ids, key, h))
+    out = np.ones(len(h), bool)
+    out[order[packed.runs(h[order], key[order])[:-1]]] = False
+    return out
 
 
 def _deal_pieces(n_parts: int):
-    """Deal out the pieces with repeated keys. Of equal pieces only the first goes; the others are known repeats."""
+    """Deal out the pieces with repeated keys, or their windows where a key is crowded.
+
+    Of equal ones only the first goes; the others are known repeats."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text", 1 << 22):
                 data, at = utf8(rows.column("text"))
                 key, first, n = _pieces(data, at)
-                wanted = np.unique(np.frombuffer(b"".join(k for row in rows.column("keys").to_pylist() for k in row), np.uint64))
-                keep = np.isin(key >> np.uint64(16), wanted)
+                wanted, crowded = (np.unique(np.frombuffer(b"".join(k for row in rows.column(c).to_pylist() for k in row), np.uint64)) for c in ("keys", "crowded"))
+                label = lambda key: _label(key >> np.uint64(16), (key & np.uint64(0xFFFF)) % np.uint64(n_parts))
+                keep = np.isin(label(key), wanted)
                 key, first, size = key[keep], first[keep], n[keep] + WINDOW - 1
                 doc = np.searchsorted(at, first, "right") - 1
                 ids, start = rows.column("doc_id").to_numpy()[doc], first - at[doc]
@@ -178,11 +215,14 @@ def _deal_pieces(n_parts: int):
                 order = np.lexsort((start, ids, h))
                 once = np.zeros(len(h), bool)
                 once[order[packed.runs(h[order])[:-1]]] = True
-                known = [a[~once] for a in (ids, start.astype(np.uint32), size.astype(np.uint32))]
-                part = ids[~once].view(np.uint64) % np.uint64(n_parts)
-                order, edges = packed.by_part(part, n_parts)
-                more = [packed.blobs(a[order], edges) for a in known]
-                key, first, size, ids, start = (a[once] for a in (key, first, size, ids, start))
+                many = once & np.isin(label(key), crowded)
+                windows, covered = _windows(data, *(a[many] for a in (key, first, size, ids, start)))
+                known = [np.concatenate([a[~once], b]) for a, b in zip((ids, start, size), covered)]
+                order, edges = packed.by_part(known[0].view(np.uint64) % np.uint64(n_parts), n_parts)
+                more = [packed.blobs(a[order].astype(t), edges) for a, t in zip(known, (np.int64, np.uint32, np.uint32))]
+                order, edges = packed.by_part(windows[0] % np.uint64(n_parts), n_parts)
+                more += [packed.blobs(a[order].astype(t), edges) for a, t in zip(windows, (np.uint64, np.uint32, np.int64, np.uint32))]
+                key, first, size, ids, start = (a[once & ~many] for a in (key, first, size, ids, start))
                 order, edges = packed.by_part((key & np.uint64(0xFFFF)) % np.uint64(n_parts), n_parts)
                 key, first, size, ids, start = (a[order] for a in (key, first, size, ids, start))
                 ends = np.concatenate([[0], np.cumsum(size)])
@@ -202,7 +242,10 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     data = read("bytes", np.uint8)
     at = np.concatenate([[0], np.cumsum(size)])
     spans = [[read("known_ids", np.int64), read("known_starts", np.uint32).astype(np.int64), read("known_sizes", np.uint32).astype(np.int64)]]
+    window = [read("windows", np.uint64), read("window_keys", np.uint32), read("window_ids", np.int64), read("window_starts", np.uint32).astype(np.int64)]
     del got
+    later = _later(*window)
+    spans.append([window[2][later], window[3][later], np.full(later.sum(), WINDOW)])
     h = span_hashes(data, at[:-1], at[1:]) if len(size) else key
     order = np.lexsort((start, ids, h, key))
     first = packed.runs(key[order], h[order])[:-1]
@@ -270,9 +313,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = Scratch(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     keys = (rows.mapInArrow(_deal_keys(n), "part int, ids binary, counts binary, low binary, high binary").repartitionById(n, "part")
-            .mapInArrow(_repeated_keys, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))
-    texts = found.save(rows.join(keys, "doc_id").select("doc_id", "text", "keys"))
+            .mapInArrow(_repeated_keys, "doc_id long, keys binary, crowded binary").groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("keys", "crowded")]))
+    texts = found.save(rows.join(keys, "doc_id").select("doc_id", "text", "keys", "crowded"))
     binary = "part int, " + ", ".join(f"{c} binary" for c in PIECES[1:])
     spans = (texts.mapInArrow(_deal_pieces(n), binary).repartitionById(n, "part").mapInArrow(_repeats, "doc_id long, spans binary")
              .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
-    return texts.drop("keys").join(spans, "doc_id").mapInArrow(_cut, "doc_id long, n_removed long, n_spans long, kept binary")
+    return texts.drop("keys", "crowded").join(spans, "doc_id").mapInArrow(_cut, "doc_id long, n_removed long, n_spans long, kept binary")
