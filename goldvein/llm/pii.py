@@ -39,7 +39,8 @@ class Rule(NamedTuple):
     """One way to find a kind: a pattern, a validator and the score of a valid match.
 
     `needs` is a character without which the pattern can't match. A `certain` rule stands
-    by itself; for the others each context word nearby adds to the score."""
+    by itself; for the others each context word nearby adds to the score. An `open_ended`
+    pattern may run on into the words that follow, so shorter matches count as well."""
 
     kind: str
     pattern: re.Pattern
@@ -48,6 +49,22 @@ class Rule(NamedTuple):
     score: float
     certain: bool
     context: re.Pattern | None = None
+    open_ended: bool = False
+
+    def matches(self, text: str) -> Iterator[tuple[int, int]]:
+        """Start and end of each valid match."""
+        if not self.open_ended:
+            yield from (m.span() for m in self.pattern.finditer(text) if self.valid(m[0]))
+            return
+        at = 0
+        while m := self.pattern.search(text, at):
+            a, b = m.span()
+            while b > a and not self.valid(text[a:b]):
+                b = text.rfind(" ", a, b)
+            if b > a:
+                yield a, b
+            # What a failed match ran over may hold a valid one.
+            at = max(b, a + 1)
 
 
 RULES = (
@@ -61,7 +78,7 @@ RULES = (
     Rule("phone", re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"), lambda s: True, "", 0.3, False,
          re.compile(r"\b(phone|call|tel|mobile|fax|telefon|teléfono|téléphone)\b", re.I)),
     Rule("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b"), lambda s: 15 <= len(a := s.replace(" ", "")) <= 34 and mod97(a), "", 0.9, False,
-         re.compile(r"\b(iban|account|bank|konto|cuenta|compte)\b", re.I)),
+         re.compile(r"\b(iban|account|bank|konto|cuenta|compte)\b", re.I), open_ended=True),
     Rule("secret", re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"),
          lambda s: re.search("[0-9]", s) and re.search("[A-Fa-f]", s), "", 0.3, False,
          re.compile(r"\b(token|secret|password|passwd|api[_ -]?key|auth)\b", re.I)),
@@ -81,10 +98,8 @@ def spans(text: str) -> list[tuple[str, int, int, float, bool]]:
             continue
         own = found[rule.kind]
         taken = [] if rule.certain else own[:]
-        for m in rule.pattern.finditer(text):
-            if not rule.valid(m[0]):
-                continue
-            a, b, score = m.start(), m.end(), rule.score
+        for a, b in rule.matches(text):
+            score = rule.score
             if rule.context:
                 near = text[max(0, a - CONTEXT) : a] + "\n" + text[b : b + CONTEXT]
                 score = min(1.0, score + 0.3 * len(rule.context.findall(near)))
