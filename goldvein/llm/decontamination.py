@@ -2,7 +2,8 @@
 
 The test items form an inverted index; every passage of every text is a query. Block-max
 bounds prune almost all passages before any score is worked out: first with each term's
-largest impact anywhere, then with its largest impact in each block of items. All items
+largest impact anywhere, then with its largest impact in each block of items. Long items have
+several entries, each short enough to lie whole in some passage. All items with an entry
 above the threshold are retrieved, and count if the text really holds both their parts."""
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from goldvein.llm.text import shingles, slices, utf8, words
 K1, B = 1.2, 0.75
 #: Words in a passage; passages overlap by half.
 PASSAGE = 128
-#: Share of the score that an item's own text reaches, from which a passage retrieves it.
+#: Share of the score that an entry's own text reaches, from which a passage retrieves it.
 THRESHOLD = 0.5
 #: Share of an item's five-word runs that a text must hold, of its question and of its answer.
 OVERLAP = 0.6
@@ -45,9 +46,11 @@ def parts(text: str) -> tuple[str, str]:
 
 class Index(NamedTuple):
     """Terms as sorted hashes; their postings with impacts; their largest impact in each block
-    and anywhere. Impacts are shares of what an item's own text scores, so one threshold fits all."""
+    and anywhere. Postings name entries, and `owner` the item of each. Impacts are shares of what
+    an entry's own text scores, so one threshold fits all."""
 
     item_ids: list
+    owner: np.ndarray
     terms: np.ndarray
     begins: np.ndarray
     items: np.ndarray
@@ -58,8 +61,12 @@ class Index(NamedTuple):
 
 
 def build(item_ids: list, texts: list[str]) -> Index:
-    n = len(texts)
     w = words(*utf8(pc.utf8_lower(pa.array(texts, pa.string()))))
+    size = np.bincount(w.doc, minlength=len(texts))
+    entries = np.maximum(-(-size // (PASSAGE // 2)), 1)
+    owner = np.repeat(np.arange(len(texts)), entries)
+    place = np.arange(len(w.doc)) - (np.cumsum(size) - size)[w.doc]
+    w, n = w._replace(doc=(np.cumsum(entries) - entries)[w.doc] + place * entries[w.doc] // size[w.doc]), len(owner)
     order = np.lexsort((w.doc, w.hash))
     at = runs(w.hash[order], w.doc[order])
     h, item, tf = w.hash[order[at[:-1]]], w.doc[order[at[:-1]]], np.diff(at)
@@ -75,7 +82,7 @@ def build(item_ids: list, texts: list[str]) -> Index:
     for text in texts:
         sides = [np.unique(shingles(words(*utf8(pc.utf8_lower(pa.array([p])))), 1, 5)[1]) for p in parts(text)]
         own.append((sides[0], sides[1]))
-    return Index(item_ids, h[begins[:-1]], begins, item, impact, block_max, block_max.max(axis=1, initial=0), own)
+    return Index(item_ids, owner, h[begins[:-1]], begins, item, impact, block_max, block_max.max(axis=1, initial=0), own)
 
 
 def search(index: Index, rows: pa.RecordBatch) -> list[tuple[int, int, float, float, float]]:
@@ -103,10 +110,10 @@ def search(index: Index, rows: pa.RecordBatch) -> list[tuple[int, int, float, fl
             continue
         post = np.concatenate([np.arange(index.begins[t], index.begins[t + 1]) for t in terms.tolist()])
         post = post[open_blocks[index.items[post] // BLOCK]]
-        score = np.bincount(index.items[post], index.impacts[post], minlength=len(index.item_ids))
-        for item in np.flatnonzero(score >= THRESHOLD).tolist():
-            key = (int(doc[p]), item)
-            best[key] = max(best.get(key, 0.0), float(score[item]))
+        score = np.bincount(index.items[post], index.impacts[post], minlength=len(index.owner))
+        for entry in np.flatnonzero(score >= THRESHOLD).tolist():
+            key = (int(doc[p]), int(index.owner[entry]))
+            best[key] = max(best.get(key, 0.0), float(score[entry]))
     found, own = [], {}
     for (d, item), score in sorted(best.items()):
         if d not in own:
