@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldvein.llm import decontamination, hilbert, interpolation, jaccard, lines, packing, pii, substrings, toxicity
+from goldvein.llm import bytepairs, collocations, decontamination, hilbert, interpolation, jaccard, lines, packing, pii, substrings, toxicity
 from goldvein.llm.quality import quality
 
 #: Vocabulary for packing, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+#: Ranks for byte-level encoding, in the same folder.
+BYTE_PAIRS = "byte_bpe_multi_50k.tiktoken"
 N_SHARDS = 40
 
 
@@ -87,3 +89,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "source", "lang", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return hilbert.hilbert_shards(docs, ["source", "lang", "size"], N_SHARDS, ["doc_id"]).select(
         F.col("doc_id").cast("long").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text that they decode to."""
+    encoded = bytepairs.encode(_documents(spark, folder), BYTE_PAIRS)
+    counted = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return bytepairs.decode(counted, BYTE_PAIRS).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def characteristic_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder))
