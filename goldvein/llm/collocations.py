@@ -125,7 +125,7 @@ class _Pairs:
         loose = np.ones(len(left), bool)
         for t in np.flatnonzero(np.bincount(tile, minlength=side * side)[: side * side] >= BUSY).tolist():
             own = tile == t
-            found = np.bincount(a[own] % TILE * TILE + b[own] % TILE, minlength=TILE * TILE)
+            found = np.bincount(a[own] % TILE * TILE + b[own] % TILE, minlength=TILE * TILE).astype(np.int32)
             self.tiles[t] = self.tiles.get(t, 0) + found
             loose &= ~own
         self.rest.append((left[loose], right[loose]))

@@ -134,7 +134,7 @@ def test_tiles_and_coordinates_count_every_pair(monkeypatch):
         left, right = (units[(draw.pareto(0.5, 5000) * 20).astype(np.int64) % 3000] for _ in range(2))
         expected.update(zip(left.view(np.int64).tolist(), right.view(np.int64).tolist()))
         pairs.add(left, right)
-        if pairs.waiting > 3000:
+        if pairs.waiting > 500:
             batches.append(pairs.coordinates())
     assert pairs.tiles and batches
     found = collections.Counter()
