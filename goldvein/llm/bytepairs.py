@@ -12,7 +12,7 @@ import heapq
 import os
 import re
 from bisect import bisect
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +25,28 @@ from goldvein.llm.text import slices
 #: How texts are split before encoding: contractions, words, numbers, symbols and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a Python worker remembers at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 _GONE, _END = -1, -2
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a vocabulary file: on each line a token in base64 and its rank, which is its id."""
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(n) for token, n in map(bytes.split, f)}
+
+
 class BytePairs(dict):
     """The ids, packed as little-endian unsigned 32-bit numbers, of each word met so far.
 
-    `path` is a file of ranks: on each line a token in base64 and its rank, which is its id.
-    All 256 single bytes must be tokens."""
+    `path` is a file of ranks, in which all 256 single bytes must be tokens."""
 
     def __init__(self, path: str):
         import regex
 
-        with open(path, "rb") as f:
-            rank = {base64.b64decode(token): int(n) for token, n in map(bytes.split, f)}
-        self.rank = rank
-        self.tokens = [b""] * (max(rank.values()) + 1)
+        self.rank = rank = read_ranks(path)
         self.merges: dict[int, int] = {}
         for token, n in rank.items():
-            self.tokens[n] = token
             for cut in range(1, len(token)):
                 left, right = rank.get(token[:cut]), rank.get(token[cut:])
                 if left is not None and right is not None:
@@ -171,14 +172,19 @@ def _plain_pattern(newer: dict[int, str]) -> re.Pattern:
     return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
 
 
-_loaded: dict[str, BytePairs] = {}
+def _tokens(path: str) -> dict[int, bytes]:
+    return {n: token for token, n in read_ranks(path).items()}
+
+
+_loaded: dict = {}
 
 
-def _vocabulary(name: str) -> BytePairs:
+def _load(kind: Callable, name: str):
+    """What `kind` makes of a vocabulary file, once for each Python worker."""
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
-    if path not in _loaded:
-        _loaded[path] = BytePairs(path)
-    return _loaded[path]
+    if (kind, path) not in _loaded:
+        _loaded[kind, path] = kind(path)
+    return _loaded[kind, path]
 
 
 def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,7 +195,7 @@ def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
     in the folder TOKENIZER_DIR of each worker, or a path that all of them can read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks)
+        vocabulary = _load(BytePairs, ranks)
         for whole in batches:
             for b in slices(whole, "text"):
                 words = [vocabulary.split(text) if text else [] for text in b.column("text").to_pylist()]
@@ -207,7 +213,7 @@ def decode(encoded: DataFrame, ranks: str, ids_col: str = "ids") -> DataFrame:
     Bytes, as ids needn't end where characters do. Null ids give null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(ranks).tokens
+        tokens = _load(_tokens, ranks)
         for b in batches:
             read = lambda ids: None if ids is None else b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
             decoded = pa.array([read(ids) for ids in b.column(ids_col).to_pylist()], pa.binary())
