@@ -73,9 +73,10 @@ def _tree(points: np.ndarray, leaf: int) -> tuple | None:
     best = None
     for cut in (middle, middle - 1):
         share = np.abs((points <= cut).mean(0) - 0.5)
-        d = int(share.argmin())
-        if share[d] < 0.5 and (best is None or share[d] < best[0]):
-            best = float(share[d]), d, int(cut[d])
+        # Lengths prune best, so they are told apart first.
+        d = 0 if share[0] < 0.5 else int(share.argmin())
+        if share[d] < 0.5 and (best is None or (d > 0, share[d]) < best[0]):
+            best = (d > 0, float(share[d])), d, int(cut[d])
     if best is None:
         return None
     _, d, cut = best
@@ -84,27 +85,33 @@ def _tree(points: np.ndarray, leaf: int) -> tuple | None:
 
 
 def _reached(tree: tuple | None, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(leaf, own, near): of the points, those in each leaf's box and those that one edit may bring there."""
+    """(leaf, own, near): of the points, those in each leaf's box and those that may become one there by one edit.
+
+    The edit replaces a letter, so that one count falls and one rises, or deletes one, so that
+    length and one count fall. The way back, an insertion, needs no search of its own."""
+    number, none = 0, np.zeros(len(points), np.int64)
     far = np.full(points.shape[1], 1 << 14)
-    number = 0
-    stack = [(tree, np.arange(len(points)), np.zeros(len(points), np.int64), -far, far)]
+    stack = [(tree, np.arange(len(points)), none, none, -far, far)]
     while stack:
-        node, at, away, low, high = stack.pop()
+        node, at, fall, rise, low, high = stack.pop()
         if node is None:
-            yield number, at[away == 0], at
+            yield number, at[(fall + rise == 0) & (points[at, 0] <= high[0])], at
             number += 1
             continue
         d, cut, left, right = node
         value = points[at, d]
-        before = np.maximum(np.maximum(low[d] - value, value - high[d]), 0)
         for child, lower, upper in ((right, max(low[d], cut + 1), high[d]), (left, low[d], min(high[d], cut))):
-            step = np.maximum(np.maximum(lower - value, value - upper), 0)
-            # The length is a dimension of its own: it changes by one where the counts change by one.
-            total = away - before + step
-            near = (step <= 1) & (total <= 2 + 1)
             a, b = low.copy(), high.copy()
             a[d], b[d] = lower, upper
-            stack.append((child, at[near], total[near], a, b))
+            if d == 0:
+                near, falls, rises = (value >= lower) & (value <= upper + 1), fall, rise
+            else:
+                falls = fall + np.maximum(value - upper, 0) - np.maximum(value - high[d], 0)
+                rises = rise + np.maximum(lower - value, 0) - np.maximum(low[d] - value, 0)
+                near = falls <= 1
+            # A point longer than all in the box can only lose a letter.
+            near = near & (rises <= (points[at, 0] <= b[0]))
+            stack.append((child, at[near], falls[near], rises[near], a, b))
 
 
 def _one_edit(letters: np.ndarray, start: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,15 +147,19 @@ def _near_words(table: pa.Table) -> pa.Table:
     letters = np.frombuffer("".join([*words, " "]).encode("utf-32-le"), np.uint32)
     mine = np.zeros(len(words), bool)
     mine[here] = True
+    place = points[:, 1:].astype(np.float32)
+    norm = (place * place).sum(1)
     pairs = []
     for _, own, near in _reached(_tree(points[here], LEAF), points):
         own = own[mine[own]]
-        step = max(1, BLOCK // max(1, len(own) * points.shape[1]))
+        step = max(1, BLOCK // max(1, len(own)))
         for k in range(0, len(near), step):
             other = near[k : k + step]
+            # One edit moves a point by two steps in different directions at most: a squared distance of 2.
+            close = norm[other][:, None] + norm[own][None, :] - 2 * (place[other] @ place[own].T) <= 2
             longer = size[other][:, None] - size[own][None, :]
             # An equally long word comes here from its own cell too, so one direction will do.
-            close = ((longer == 0) | (longer == 1)) & (np.abs(points[other][:, None, 1:] - points[own][None, :, 1:]).sum(2) <= 2)
+            close &= (longer == 0) | (longer == 1)
             a, b = np.nonzero(close)
             a, b = other[a], own[b]
             yes = _one_edit(letters, start, size, a, b)
