@@ -25,7 +25,7 @@ MIN_LENGTH, MIN_COUNT = 5, 3
 #: How many times as common as a word its form must be.
 RATIO = 2
 #: Words in a cell, and in a leaf of the tree inside it.
-CELL, LEAF = 1 << 15, 64
+CELL, LEAF = 1 << 13, 64
 #: Words whose points place the cells' borders. They decide how even cells are, not what is found.
 SURVEYED = 1 << 16
 #: Letters share this many counters, which can only bring points nearer.
