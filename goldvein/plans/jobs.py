@@ -12,11 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldvein.plans import analytics, profile, quality, reports
+from goldvein.plans import analytics, insights, profile, quality, reports, silver
+from goldvein.plans.catalog import data_catalog as catalog_of
 from goldvein.plans.silver import DEFAULT_AS_OF
 from goldvein.plans.warehouse import built_warehouse, published_warehouse
-from goldvein.sources.feeds import read_feed
-from goldvein.sources.schemas import FEEDS
+from goldvein.sources.feeds import read_feed, read_feed_until
+from goldvein.sources.schemas import FEEDS, GOLD_OBJECTS
 
 
 def _gold(spark: SparkSession, source_dir: str, as_of: dt.date, *names: str) -> list[DataFrame]:
@@ -194,6 +195,22 @@ def product_line_share(spark: SparkSession, source_dir: str, as_of: dt.date = DE
     return analytics.product_line_share(*_gold(spark, source_dir, as_of, "fact_sales", "dim_products"))
 
 
+def gross_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross profit for each category and year, over the feeds and all nightly deliveries."""
+    sales, products, categories = (read_feed_until(spark, source_dir, n) for n in ("crm_sales_details", "crm_prd_info", "erp_px_cat_g1v2"))
+    return insights.gross_margin(silver.silver_sales(sales), silver.silver_products(products), silver.silver_categories(categories))
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, for recommendations and bundles."""
+    return insights.bought_together(read_feed(spark, source_dir, "crm_sales_details"))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 1, 1), as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Units that each category will sell in the twelve months from the cutoff on."""
+    return insights.demand_forecast(*_gold(spark, source_dir, as_of, "fact_sales", "dim_products"), cutoff)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -267,6 +284,11 @@ def profile_columns(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAU
     return profile.profile_feeds({name: wh.bronze(name) for name in FEEDS})
 
 
+def data_catalog(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What every column of the published gold tables holds, as stored with the columns."""
+    return catalog_of(spark, dict(zip(GOLD_OBJECTS, _gold(spark, source_dir, as_of, *GOLD_OBJECTS))))
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from goldvein import functions as G
@@ -296,6 +297,42 @@ def dq_report(layers: Layers) -> DataFrame:
     return layers.warehouse.table("quality", "dq_report")
 
 
+#: The feeds that each check of the report reads; in the silver layer, their clean tables.
+CHECKED_FEEDS = {
+    "dq_primary_key": ["crm_cust_info", "crm_prd_info"],
+    "dq_whitespace": ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_px_cat_g1v2"],
+    "dq_non_negative": ["crm_prd_info"],
+    "dq_date_order": ["crm_prd_info", "crm_sales_details"],
+    "dq_int_date": ["crm_sales_details"],
+    "dq_sales_rule": ["crm_sales_details"],
+}
+
+
+def record_quality(layers: Layers, run: int) -> None:
+    """Add the report of one run to the warehouse's quality history, with the rows that each check read."""
+    rows = {(layer, name): n for layer, name, n in layers.warehouse.table_rows()}
+    checked = [(layer, check, sum(rows[layer, f if layer == "bronze" else SILVER_OF_FEED[f]] for f in feeds))
+               for layer in ("bronze", "silver") for check, feeds in CHECKED_FEEDS.items()]
+    table = layers.spark.createDataFrame(checked, "layer string, check_name string, rows_checked bigint")
+    report = quality_counts(layers).join(table, ["layer", "check_name"], "left").withColumn("run", F.lit(run))
+    path = quality_history_path(layers.warehouse)
+    report.coalesce(1).write.mode("append").parquet(path)
+    layers.warehouse.store._point("audit", "quality_history", path)
+
+
+def quality_history_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/audit/quality_history"
+
+
+def quality_trend(warehouse: Warehouse) -> DataFrame:
+    """All recorded reports, each check beside its figures in the run before."""
+    before = W.partitionBy("layer", "check_name").orderBy("run")
+    share = F.when(F.col("rows_checked") > 0, 100.0 * F.col("failures") / F.col("rows_checked"))
+    return (warehouse.spark.read.parquet(quality_history_path(warehouse)).withColumn("failure_pct", share)
+            .select("run", "layer", "check_name", "failures", "passed", "rows_checked", "failure_pct",
+                    F.lag("failures").over(before).alias("previous_failures"), F.lag("failure_pct").over(before).alias("previous_pct")))
+
+
 # ------------------------------------------------------------------------
 # Independent DuckDB statements of the checks, over the raw feeds.
 

@@ -108,6 +108,23 @@ def silver_categories(cat: DataFrame, loaded_at: dt.datetime | None = None) -> D
     return cat.select("id", "cat", "subcat", "maintenance", stamp(loaded_at))
 
 
+def updated_customers(old: DataFrame, cust: DataFrame, delivered: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The clean customers after a delivery: only ids that it names are worked out anew, from all their versions in ``cust``."""
+    ids = delivered.select("cst_id").where(F.col("cst_id").isNotNull()).distinct()
+    return old.join(ids, "cst_id", "left_anti").unionByName(silver_customers(cust.join(ids, "cst_id", "left_semi"), loaded_at))
+
+
+def updated_products(old: DataFrame, prd: DataFrame, delivered: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The clean product versions after a delivery: only products that it names get new end dates.
+
+    Clean rows no longer have the raw key, so products are matched on the two parts made from it."""
+    cat_id, number = G.split_category("prd_key")
+    keys = delivered.select(cat_id.alias("_cat"), number.alias("_number")).distinct()
+    among = lambda cat, num: cat.eqNullSafe(F.col("_cat")) & num.eqNullSafe(F.col("_number"))
+    kept = old.join(keys, among(F.col("cat_id"), F.col("prd_key")), "left_anti")
+    return kept.unionByName(silver_products(prd.join(keys, among(cat_id, number), "left_semi"), loaded_at))
+
+
 # Independent DuckDB statement of the six clean tables (without load stamps),
 # as common table expressions over the raw feeds; used to test the jobs above.
 # Ties are broken on the remaining columns exactly as the Spark jobs break them.

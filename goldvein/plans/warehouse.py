@@ -1,11 +1,11 @@
 """The layered warehouse: load feeds to bronze, clean to silver, publish gold.
 
-``Warehouse`` runs the three layer loads over a :class:`TableStore`. Every table
-is written as a new version and switched in only after its write succeeds;
-gold's five objects are all written first and then switched together, so the
-fact's keys always refer to dimension rows of the same build. Each table step
-adds a :class:`LoadRecord` (rows loaded and rejected, start, duration, error),
-and a refresh appends those records to a load-audit table.
+``Warehouse`` runs the three layer loads over a :class:`TableStore`. All tables of
+a layer are written first and then switched together, so the fact's keys always
+refer to dimension rows of the same build. A refresh reloads everything; an update
+takes in one night's delivery and works out anew only what that delivery affects.
+Each table step adds a :class:`LoadRecord` (rows loaded and rejected, start, duration,
+error) to a load-audit table that all runs on the same root share.
 """
 
 from __future__ import annotations
@@ -13,21 +13,26 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
+from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldvein import functions as G
 from goldvein.plans import gold, reports, silver
+from goldvein.plans.catalog import described
 from goldvein.plans.gold import star_sql
-from goldvein.sources.feeds import CORRUPT, csv_ingest, feed_path, read_feed, rejected_flag, spread_to_cluster
+from goldvein.sources.feeds import CORRUPT, csv_ingest, feed_path, read_feed, read_feed_until, rejected_flag, spread_to_cluster
 from goldvein.sources.schemas import FEEDS, GOLD_OBJECTS, SILVER_OF_FEED
-from goldvein.sources.store import LoadRecord, TableStore, workspace_root
+from goldvein.sources.store import LoadRecord, TableStore, lasting_root
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -38,20 +43,40 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("started_at", T.TimestampNTZType()),
     T.StructField("seconds", T.DoubleType()),
     T.StructField("error", T.StringType()),
+    T.StructField("run", T.IntegerType()),
+    T.StructField("layer_seconds", T.DoubleType()),
 ])
 
 COUNT_SCHEMA = "table_name string, rows_loaded bigint"
 
 
+def _recorded(load: Callable) -> Callable:
+    """Let a layer's load add its audit rows, failed ones too, with how long the whole layer took."""
+
+    @wraps(load)
+    def run(self, *args, **kwargs):
+        first, t0 = len(self.store.records), time.perf_counter()
+        try:
+            return load(self, *args, **kwargs)
+        finally:
+            recs = self.store.records[first:]
+            for r in recs:
+                r.layer_seconds = time.perf_counter() - t0
+            self.append_audit(recs)
+
+    return run
+
+
 @dataclass
 class Warehouse:
-    """One warehouse instance: feeds in ``source_dir``, tables under ``root``.
+    """One warehouse: feeds in ``source_dir``, tables under ``root``, where later sessions find them.
 
     ``fmt`` is the feed format (``parquet`` tables or ``csv`` folders).
     ``as_of`` is the reporting date for birth-date checks, ages and recency.
     With ``register`` the tables are also published in the session catalog
     under the schemas ``bronze``, ``silver`` and ``gold``. ``parallel`` is
-    how many independent tables of a layer are written at the same time.
+    how many independent tables of a layer are written at the same time. A
+    full reload takes in the nightly deliveries up to ``night`` as well.
     """
 
     spark: SparkSession
@@ -61,13 +86,19 @@ class Warehouse:
     fmt: str = "parquet"
     register: bool = True
     parallel: int = 4
+    night: int = 0
     store: TableStore = field(init=False)
     hot_keys: dict[str, list] = field(default_factory=dict)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    run: int | None = None
 
     def __post_init__(self) -> None:
         self.store = TableStore(self.spark, self.root, register=self.register)
-        self.store.create_schemas()
+        self.store.attach()
+        self.hot_keys = self._notes("gold").get("hot", {})
+
+    def _notes(self, layer: str) -> dict:
+        return self.store.pointers[layer]["notes"]
 
     # ------------------------------------------------------------- layers
 
@@ -87,7 +118,7 @@ class Warehouse:
         return self.spark.createDataFrame([(r.table_name, r.rows_loaded) for r in recs], COUNT_SCHEMA)
 
     def _write_all(self, layer: str, builds: dict[str, Callable[[], DataFrame]], publish: bool = True,
-                   **options) -> list[LoadRecord]:
+                   notes: dict | None = None, **options) -> list[LoadRecord]:
         """Write several independent tables of one layer as concurrent Spark jobs.
 
         Small tables then share the cluster instead of queueing behind each
@@ -111,9 +142,10 @@ class Warehouse:
         if errors:
             raise errors[0]
         if publish:
-            self.store.publish([recs[n] for n in builds])
+            self.store.publish([recs[n] for n in builds], notes)
         return [recs[n] for n in builds]
 
+    @_recorded
     def bronze_load(self) -> DataFrame:
         """Copy the six feeds, typed by their declared schemas, into bronze.
 
@@ -128,9 +160,13 @@ class Warehouse:
                 builds[name] = lambda p=path, s=schema: csv_ingest(self.spark, p, s, keep_corrupt=True)
                 options[name] = {"rejected": rejected_flag(), "drop": [CORRUPT]}
             else:
-                builds[name] = lambda n=name: spread_to_cluster(read_feed(self.spark, self.source_dir, n))
-        return self._counts(self._write_all("bronze", builds, **options))
+                read = (lambda n: read_feed_until(self.spark, self.source_dir, n, self.night)) if self.night else (
+                    lambda n: read_feed(self.spark, self.source_dir, n))
+                builds[name] = lambda n=name, read=read: spread_to_cluster(read(n))
+        notes = {"applied": list(range(1, self.night + 1))}
+        return self._counts(self._write_all("bronze", builds, notes=notes, **options))
 
+    @_recorded
     def silver_load(self) -> DataFrame:
         """Rebuild the six clean tables from bronze, one load stamp per table."""
         b = self.bronze
@@ -146,8 +182,9 @@ class Warehouse:
             "silver_locations": lambda: silver.silver_locations(b("erp_loc_a101"), now()),
             "silver_categories": lambda: silver.silver_categories(b("erp_px_cat_g1v2"), now()),
         }
-        return self._counts(self._write_all("silver", builds))
+        return self._counts(self._write_all("silver", builds, notes={"applied": self._notes("bronze")["applied"]}))
 
+    @_recorded
     def gold_publish(self) -> DataFrame:
         """Build the star and both reports from silver; switch all five in together.
 
@@ -159,43 +196,96 @@ class Warehouse:
         """
         s = self.silver
         dims = self._write_all("gold", {
-            "dim_customers": lambda: gold.dim_customers(s("silver_customers"), s("silver_demographics"),
-                                                        s("silver_locations")),
-            "dim_products": lambda: gold.dim_products(s("silver_products"), s("silver_categories")),
+            "dim_customers": lambda: described(gold.dim_customers(s("silver_customers"), s("silver_demographics"),
+                                                                  s("silver_locations")), "dim_customers"),
+            "dim_products": lambda: described(gold.dim_products(s("silver_products"), s("silver_categories")),
+                                              "dim_products"),
         }, publish=False)
         cust, prod = (self.spark.read.parquet(r.path) for r in dims)
         hot = gold.hot_sales_keys(s("silver_sales"))
-        (fact_rec,) = self._write_all("gold", {"fact_sales": lambda: gold.fact_sales(s("silver_sales"), prod, cust,
-                                                                                     hot=hot)}, publish=False)
+        (fact_rec,) = self._write_all("gold", {"fact_sales": lambda: described(
+            gold.fact_sales(s("silver_sales"), prod, cust, hot=hot), "fact_sales")}, publish=False)
         fact = self.spark.read.parquet(fact_rec.path)
         reps = self._write_all("gold", {
-            "report_customers": lambda: reports.report_customers(fact, cust, self.as_of),
-            "report_products": lambda: reports.report_products(fact, prod, self.as_of),
+            "report_customers": lambda: described(reports.report_customers(fact, cust, self.as_of), "report_customers"),
+            "report_products": lambda: described(reports.report_products(fact, prod, self.as_of), "report_products"),
         }, publish=False)
         recs = [*dims, fact_rec, *reps]
-        self.store.publish(recs)
+        self.store.publish(recs, {"applied": self._notes("silver")["applied"], "hot": hot})
         self.hot_keys = hot
         return self.spark.createDataFrame([(r.table_name, r.rows_loaded) for r in recs],
                                           "object_name string, row_count bigint")
 
+    def _begin_run(self) -> None:
+        self.run_id, self.run = uuid.uuid4().hex[:12], None
+
     def refresh(self) -> DataFrame:
-        """Full reload: bronze, silver, then gold; audit rows appended at the end.
+        """Full reload: bronze, silver, then gold; each adds its audit rows.
 
-        A failing step raises after its error is recorded; the tables it did
-        not replace keep their previous versions, and a rerun over the same
-        feeds rebuilds every table from scratch, so it converges to the same
-        state as an uninterrupted run.
+        A failing step raises after its error is recorded; its layer and those
+        after it keep their previous tables, and a rerun over the same feeds
+        rebuilds every table from scratch, so it converges to the same state as
+        an uninterrupted run.
         """
         first = len(self.store.records)
-        self.run_id = uuid.uuid4().hex[:12]
-        try:
-            self.bronze_load()
-            self.silver_load()
-            self.gold_publish()
-        finally:
-            self.append_audit(self.store.records[first:])
+        self._begin_run()
+        self.bronze_load()
+        self.silver_load()
+        self.gold_publish()
         return self.layer_counts(self.store.records[first:])
 
+    # ------------------------------------------------------------- updates
+
+    def update(self, night: int, delivered: Mapping[str, DataFrame]) -> None:
+        """Take in one night's delivery: the rows that it adds to each feed.
+
+        Each layer notes the nights that it holds in the same pointer that switches
+        its tables. So a night applied again changes nothing, and after a stop the
+        same call goes on with the layers that still lack it.
+        """
+        self._begin_run()
+        if night not in self._notes("bronze")["applied"]:
+            self._bronze_add(night, delivered)
+        if night not in self._notes("silver")["applied"]:
+            self._silver_update(night)
+        if night not in self._notes("gold")["applied"]:
+            self.gold_publish()
+
+    @_recorded
+    def _bronze_add(self, night: int, delivered: Mapping[str, DataFrame]) -> None:
+        """Put the delivered rows beside those that bronze has."""
+        recs = self._write_all("bronze", {n: lambda df=df: df for n, df in delivered.items()}, publish=False,
+                               **{n: {"add": True} for n in delivered})
+        notes = self._notes("bronze")
+        parts = notes.get("parts", {}) | {str(night): {r.table_name: r.path for r in recs}}
+        self.store.publish(recs, {"applied": [*notes["applied"], night], "parts": parts})
+
+    @_recorded
+    def _silver_update(self, night: int) -> None:
+        """Clean the delivered rows; rework only the customers and products that they name.
+
+        Order lines, demographics, locations and categories are cleaned row by row, so
+        theirs are added to what silver has."""
+        new = {feed: self.spark.read.parquet(path) for feed, path in self._notes("bronze")["parts"][str(night)].items()}
+        now, b, s = dt.datetime.now().replace(microsecond=0), self.bronze, self.silver
+        builds: dict[str, tuple[bool, Callable[[], DataFrame]]] = {
+            "crm_cust_info": (False, lambda: silver.updated_customers(s("silver_customers"), b("crm_cust_info"), new["crm_cust_info"], now)),
+            "crm_prd_info": (False, lambda: silver.updated_products(s("silver_products"), b("crm_prd_info"), new["crm_prd_info"], now)),
+            "crm_sales_details": (True, lambda: silver.silver_sales(new["crm_sales_details"], now)),
+            "erp_cust_az12": (True, lambda: silver.silver_demographics(new["erp_cust_az12"], self.as_of, now)),
+            "erp_loc_a101": (True, lambda: silver.silver_locations(new["erp_loc_a101"], now)),
+            "erp_px_cat_g1v2": (True, lambda: silver.silver_categories(new["erp_px_cat_g1v2"], now)),
+        }
+        changed = {SILVER_OF_FEED[feed]: builds[feed] for feed in new}
+        self._write_all("silver", {n: build for n, (_, build) in changed.items()},
+                        notes={"applied": [*self._notes("silver")["applied"], night]},
+                        **{n: {"add": add} for n, (add, _) in changed.items()})
+
+    def table_rows(self) -> list[tuple[str, str, int]]:
+        """(layer, table, rows) of everything published, as counted when it was written."""
+        return [(layer, name, table["rows"]) for layer, pointer in self.store.pointers.items()
+                for name, table in pointer["tables"].items()]
+
     def hot_surrogate_keys(self) -> dict[str, list]:
         """Dimension keys of the hot product numbers and customer ids found by the last gold build.
 
@@ -219,16 +309,35 @@ class Warehouse:
     def audit_path(self) -> str:
         return os.path.join(self.root, "audit", "load_audit")
 
+    def _next_run(self) -> int:
+        fs, at = self.store._hadoop(self.audit_path)
+        if not fs.exists(at):
+            return 0
+        last = self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path).agg(F.max("run")).first()[0]
+        return 0 if last is None else last + 1
+
     def append_audit(self, recs: list[LoadRecord]) -> None:
+        """Add the records to the audit table of this root, which no run ever rewrites."""
+        if not recs:
+            return
+        if self.run is None:
+            self.run = self._next_run()
         rows = [(self.run_id, r.layer, r.table_name, r.rows_loaded, r.rows_rejected,
-                 r.started_at, float(r.seconds), r.error) for r in recs]
-        if rows:
-            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+                 r.started_at, float(r.seconds), r.error, self.run, r.layer_seconds) for r in recs]
+        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        self.store._point("audit", "load_audit", self.audit_path)
 
     def audit(self) -> DataFrame:
         """Audit rows of this instance's latest run."""
         return (self.spark.read.parquet(self.audit_path).filter(F.col("run_id") == self.run_id)
-                .drop("run_id"))
+                .drop("run_id", "run", "layer_seconds"))
+
+    def history(self) -> DataFrame:
+        """Audit rows of all runs on this root, each beside the rows that the run before loaded."""
+        before = W.partitionBy("layer", "table_name").orderBy("run")
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path).select(
+            "run", "layer", "table_name", "rows_loaded", "rows_rejected", F.lag("rows_loaded").over(before).alias("previous_rows"),
+            "started_at", "seconds", "layer_seconds", "error")
 
 
 # ------------------------------------------------------------------- memo
@@ -236,9 +345,15 @@ class Warehouse:
 _BUILT: dict[tuple, Warehouse] = {}
 
 
-def _root_for(spark: SparkSession, source_dir: str, as_of: dt.date, kind: str) -> str:
-    tag = hashlib.sha1(f"{os.path.abspath(source_dir)}|{as_of}".encode()).hexdigest()[:12]
-    return workspace_root(spark, spark.sparkContext.applicationId, f"{kind}-{tag}")
+def _tag(*parts) -> str:
+    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
+
+
+def _rules() -> str:
+    """A fingerprint of the code that builds tables, so that tables built by other rules aren't taken over."""
+    package = Path(__file__).parent.parent
+    files = sorted(f for part in ("functions", "operators", "plans", "sources") for f in (package / part).glob("*.py"))
+    return hashlib.sha1(b"".join(f.read_bytes() for f in files)).hexdigest()
 
 
 def feed_state(spark: SparkSession, source_dir: str) -> tuple:
@@ -259,27 +374,31 @@ def feed_state(spark: SparkSession, source_dir: str) -> tuple:
 
 def built_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF,
                     fmt: str = "parquet") -> Warehouse:
-    """A warehouse over ``source_dir`` loaded once per Spark application and state of its feeds.
+    """A warehouse over ``source_dir``, loaded once for each state of its feeds.
 
     Queries share it, so the star schema is built and stored once and every
     query reads the stored tables (pruned and filtered at the Parquet scan).
-    It is private to the application and not published in the catalog.
+    Later applications find it by the state of the feeds and load nothing.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, fmt, feed_state(spark, source_dir))
+    state = feed_state(spark, source_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of, fmt, state)
     wh = _BUILT.get(key)
     if wh is None:
-        wh = Warehouse(spark, source_dir, _root_for(spark, source_dir, as_of, "shared"), as_of, fmt,
-                       register=False)
-        wh.refresh()
+        root = lasting_root(spark, "shared-" + _tag(os.path.abspath(source_dir), as_of, fmt, state, _rules()))
+        wh = Warehouse(spark, source_dir, root, as_of, fmt)
+        if len(wh.table_rows()) < len(FEEDS) + len(SILVER_OF_FEED) + len(GOLD_OBJECTS):
+            wh.refresh()
         _BUILT[key] = wh
     return wh
 
 
 def published_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF,
                         fmt: str = "parquet", root: str | None = None) -> Warehouse:
-    """A warehouse whose tables are published in the catalog (``bronze``, ``silver``, ``gold``)."""
-    return Warehouse(spark, source_dir, root or _root_for(spark, source_dir, as_of, "published"), as_of, fmt,
-                     register=True)
+    """The lasting warehouse over ``source_dir``, its tables named in the catalog (``bronze``, ``silver``, ``gold``).
+
+    Without a ``root`` it lies in the folder of ``spark.sql.warehouse.dir``. Opening it loads nothing."""
+    root = root or lasting_root(spark, "published-" + _tag(os.path.abspath(source_dir), as_of))
+    return Warehouse(spark, source_dir, root, as_of, fmt)
 
 
 # ------------------------------------------------------------------------

@@ -59,6 +59,19 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parqu
     raise ValueError(f"unknown feed format {fmt!r}")
 
 
+def read_delivery(spark: SparkSession, source_dir: str, name: str, night: int) -> DataFrame:
+    """What the delivery of one night adds to a feed: its rows of ``{name}_nightly`` without the night."""
+    rows = spark.read.parquet(feed_path(source_dir, f"{name}_nightly")).where(F.col("night") == night)
+    return bind_by_position(rows.drop("night"), FEEDS[name])
+
+
+def read_feed_until(spark: SparkSession, source_dir: str, name: str, night: int | None = None) -> DataFrame:
+    """A feed with all rows delivered up to a night, or with all there are."""
+    later = spark.read.parquet(feed_path(source_dir, f"{name}_nightly"))
+    later = later if night is None else later.where(F.col("night") <= night)
+    return read_feed(spark, source_dir, name).unionByName(bind_by_position(later.drop("night"), FEEDS[name]))
+
+
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
                keep_corrupt: bool = False) -> DataFrame:
     """Typed, positional load of a comma-separated feed.

@@ -1,14 +1,16 @@
-"""Versioned Parquet tables with safe full refresh.
+"""Versioned Parquet tables whose layers switch as a whole and outlive the session.
 
-A table is replaced by writing its new rows to a fresh version folder and only
-then pointing the table at that folder. A failed write leaves the previous
-version in place and readable. Rows are counted while they are written, with a
-``DataFrame.observe`` metric, so no second scan is needed for load figures.
+New rows go to a fresh version folder. A layer's pointer, one small file, then
+names the folders of all its tables at once, so a stop at any point leaves every
+table of the layer at the same load, and a later session finds the tables again.
+A table that only grows keeps its folders and gets one more. Rows are counted
+while they are written, so no second scan is needed for load figures.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 import time
@@ -48,6 +50,19 @@ def workspace_root(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "goldvein-warehouse", *parts)
 
 
+def lasting_root(spark: SparkSession, *parts: str) -> str:
+    """A folder for published tables in the catalog's warehouse folder, which later sessions can read."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "goldvein", *parts)
+
+
+def with_version(location: str | None, new: str) -> str:
+    """One location for the version folders of ``location`` and the folder ``new`` beside them."""
+    if location is None:
+        return new
+    base, old = os.path.split(location)
+    return os.path.join(base, "{" + old.strip("{}") + "," + os.path.basename(new) + "}")
+
+
 @dataclass
 class LoadRecord:
     """What one table step did: rows written and rejected, timing and error."""
@@ -60,15 +75,17 @@ class LoadRecord:
     seconds: float
     error: str | None
     path: str | None = None
+    added: bool = False
+    layer_seconds: float | None = None
 
 
 @dataclass
 class TableStore:
-    """Layered tables under ``root``; each replace writes a new version folder.
+    """Layered tables under ``root``; opening the same root again finds them as last published.
 
     With ``register`` the layers are catalog schemas and every table is an
-    external Parquet table whose location is moved to the new version after
-    the write succeeds, so readers see either the old or the new rows.
+    external Parquet table. The catalog follows the layers' pointers: should a
+    stop come between the two, the next store on this root brings it in line.
     """
 
     spark: SparkSession
@@ -77,6 +94,61 @@ class TableStore:
     schema_names: dict[str, str] = field(default_factory=lambda: {l: l for l in LAYERS})
     _current: dict[tuple[str, str], str] = field(default_factory=dict)
     records: list[LoadRecord] = field(default_factory=list)
+    pointers: dict[str, dict] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for layer in LAYERS:
+            self.pointers[layer] = self._read_pointer(layer)
+            for name, table in self.pointers[layer]["tables"].items():
+                self._current[(layer, name)] = table["location"]
+
+    # ------------------------------------------------------------ pointers
+
+    def _hadoop(self, path: str):
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
+
+    def _pointer_numbers(self, layer: str) -> list[int]:
+        fs, folder = self._hadoop(os.path.join(self.root, "pointers", layer))
+        if not fs.exists(folder):
+            return []
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def _read_pointer(self, layer: str) -> dict:
+        """What the layer's newest pointer says: each table's location and rows, and notes of the load."""
+        numbers = self._pointer_numbers(layer)
+        if not numbers:
+            return {"tables": {}, "notes": {}}
+        fs, at = self._hadoop(os.path.join(self.root, "pointers", layer, f"{numbers[-1]:09d}.json"))
+        stream = fs.open(at)
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode())
+        finally:
+            stream.close()
+
+    def _write_pointer(self, layer: str, pointer: dict) -> None:
+        """Switch the layer: the pointer is written aside and takes effect when it gets its number."""
+        folder = os.path.join(self.root, "pointers", layer)
+        fs, aside = self._hadoop(os.path.join(folder, f".{uuid.uuid4().hex}"))
+        stream = fs.create(aside, False)
+        stream.write(bytearray(json.dumps(pointer).encode()))
+        stream.close()
+        number = (self._pointer_numbers(layer) or [0])[-1] + 1
+        _, at = self._hadoop(os.path.join(folder, f"{number:09d}.json"))
+        if not fs.rename(aside, at):
+            raise RuntimeError(f"another load switched {layer} at the same time")
+        self.pointers[layer] = pointer
+
+    def rows(self, layer: str, name: str) -> int:
+        """The table's rows, as counted when it was written."""
+        return self.pointers[layer]["tables"][name]["rows"]
+
+    def attach(self) -> None:
+        """Name all published tables in this session's catalog."""
+        self.create_schemas()
+        for (layer, name), location in list(self._current.items()):
+            self._point(layer, name, location)
 
     # ------------------------------------------------------------ catalog
 
@@ -126,12 +198,12 @@ class TableStore:
         return os.path.join(self.root, layer, name, f"v{stamp}-{uuid.uuid4().hex[:8]}")
 
     def write(self, layer: str, name: str, df: DataFrame, *, rejected: Column | None = None,
-              drop: Sequence[str] = (), publish: bool = True) -> LoadRecord:
+              drop: Sequence[str] = (), publish: bool = True, add: bool = False) -> LoadRecord:
         """Write ``df`` as the next version of ``layer.name``; count rows while writing.
 
         ``rejected`` is a 0/1 column whose sum is reported as rejected rows; it
         is evaluated in the same pass and not stored, nor are the ``drop``
-        columns it may read. With ``publish=False``
+        columns it may read. With ``add`` the rows join those that the table has. With ``publish=False``
         the version is written but the table still points at the old one, so a
         group of tables can be switched together with :meth:`publish`.
         Errors are recorded and raised; the previous version stays current.
@@ -154,7 +226,7 @@ class TableStore:
             observed.write.mode("errorifexists").parquet(path)
             m = obs.get
             rec = LoadRecord(layer, name, int(m.get("rows") or 0), int(m.get("rejected") or 0),
-                             started, time.perf_counter() - t0, None, path)
+                             started, time.perf_counter() - t0, None, path, add)
         except Exception as exc:
             rec = LoadRecord(layer, name, None, 0, started, time.perf_counter() - t0,
                              f"{type(exc).__name__}: {exc}", None)
@@ -162,10 +234,22 @@ class TableStore:
             raise
         self.records.append(rec)
         if publish:
-            self._point(layer, name, path)
+            self.publish([rec])
         return rec
 
-    def publish(self, recs: list[LoadRecord]) -> None:
-        """Point each table at the version its record wrote, one after another."""
-        for rec in recs:
-            self._point(rec.layer, rec.table_name, rec.path)
+    def publish(self, recs: list[LoadRecord], notes: dict | None = None) -> None:
+        """Switch to the versions that the records wrote: all tables of a layer at once.
+
+        ``notes`` go into the layer's pointer with them; without any, the earlier ones stay.
+        """
+        for layer in dict.fromkeys(r.layer for r in recs):
+            own = [r for r in recs if r.layer == layer]
+            if layer in self.pointers:
+                tables = dict(self.pointers[layer]["tables"])
+                for r in own:
+                    before = tables.get(r.table_name) if r.added else None
+                    tables[r.table_name] = {"location": with_version(before and before["location"], r.path),
+                                            "rows": r.rows_loaded + (before["rows"] if before else 0)}
+                self._write_pointer(layer, {"tables": tables, "notes": self.pointers[layer]["notes"] if notes is None else notes})
+            for r in own:
+                self._point(layer, r.table_name, tables[r.table_name]["location"] if layer in self.pointers else r.path)

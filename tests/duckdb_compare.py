@@ -12,7 +12,7 @@ FEEDS = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
 
 def duck(sf_dir):
     con = duckdb.connect()
-    for t in FEEDS:
+    for t in [*FEEDS, *[f"{t}_nightly" for t in FEEDS]]:
         con.execute(f"create view {t} as select * from read_parquet('{os.path.join(sf_dir, t + '.parquet')}')")
     return con
 

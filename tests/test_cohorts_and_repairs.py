@@ -55,7 +55,7 @@ def test_a_feed_with_more_columns_is_refused(spark):
 
 def test_a_changed_feed_gives_new_answers(spark, data_dir, scratch):
     for name in FEEDS:
-        shutil.copy(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), scratch)
+        shutil.copyfile(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
     before = jobs.customer_count(spark, scratch).first()[0]
     rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "crm_cust_info.parquet")).limit(50)
     rows.toPandas().to_parquet(os.path.join(scratch, "crm_cust_info.parquet"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from goldvein.plans import analytics, gold, jobs, profile, quality, reports, warehouse
+from goldvein.plans import analytics, gold, insights, jobs, profile, quality, reports, warehouse
 from tests.duckdb_compare import differences, duck
 
 CASES = {
@@ -55,6 +55,8 @@ CASES = {
     "dim_customers": (jobs.dim_customers, gold.DIM_CUSTOMERS_SQL),
     "dim_products": (jobs.dim_products, gold.DIM_PRODUCTS_SQL),
     "fact_sales": (jobs.fact_sales, gold.FACT_SALES_SQL),
+    "gross_margin": (jobs.gross_margin, insights.GROSS_MARGIN_SQL),
+    "bought_together": (jobs.bought_together, insights.BOUGHT_TOGETHER_SQL),
     "bronze_load": (jobs.bronze_load, warehouse.BRONZE_LOAD_SQL),
     "warehouse_refresh": (jobs.warehouse_refresh, warehouse.WAREHOUSE_REFRESH_SQL),
     "profile_tables": (jobs.profile_tables, warehouse.PROFILE_TABLES_SQL),
