@@ -32,6 +32,8 @@ KMER = 48
 RUN = 64
 #: Pieces whose transform is built together. Where more share a key, each window goes by itself.
 TOGETHER = 4096
+#: Bytes hashed at once, which takes dozens of times their memory.
+HASHED = 1 << 20
 
 
 def _pieces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -234,6 +236,16 @@ def _deal_pieces(n_parts: int):
     return run
 
 
+def _bounded(size: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of pieces of at most HASHED bytes, or a single longer one, from the first to the last."""
+    end = np.cumsum(size)
+    a = 0
+    while a < len(size):
+        b = max(a + 1, int(np.searchsorted(end, (end[a - 1] if a else 0) + HASHED, "right")))
+        yield a, b
+        a = b
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, spans): bytes covered by a window that also starts earlier, as pairs of start and end."""
     got = list(batches)
@@ -246,7 +258,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     del got
     later = _later(*window)
     spans.append([window[2][later], window[3][later], np.full(later.sum(), WINDOW)])
-    h = span_hashes(data, at[:-1], at[1:]) if len(size) else key
+    h = np.empty(len(size), np.uint64)
+    for a, b in _bounded(size):
+        h[a:b] = span_hashes(data[at[a] : at[b]], at[a:b] - at[a], at[a + 1 : b + 1] - at[a])
     order = np.lexsort((start, ids, h, key))
     first = packed.runs(key[order], h[order])[:-1]
     later = np.ones(len(order), bool)
@@ -255,9 +269,12 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = order[first]
     groups = packed.runs(key[order])
     alone = np.repeat(np.diff(groups) == 1, np.diff(groups))
-    ends = np.concatenate([[0], np.cumsum(size[order])])
-    own = data[np.repeat(at[order] - ends[:-1], size[order]) + np.arange(ends[-1])]
-    order = order[~alone | _tandem(own, ends[:-1], np.diff(ends))]
+    for a, b in _bounded(size[order]):
+        some = order[a:b]
+        ends = np.concatenate([[0], np.cumsum(size[some])])
+        own = data[np.repeat(at[some] - ends[:-1], size[some]) + np.arange(ends[-1])]
+        alone[a:b] &= ~_tandem(own, ends[:-1], np.diff(ends))
+    order = order[~alone]
     groups, a = packed.runs(key[order]), 0
     while a < len(order):
         b = int(groups[max(np.searchsorted(groups, a + TOGETHER, "right") - 1, np.searchsorted(groups, a, "right"))])
