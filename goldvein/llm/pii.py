@@ -40,7 +40,9 @@ class Rule(NamedTuple):
 
     `needs` is a character without which the pattern can't match. A `certain` rule stands
     by itself; for the others each context word nearby adds to the score. An `open_ended`
-    pattern may run on into the words that follow, so shorter matches count as well."""
+    pattern may run on into the words that follow, so shorter matches count as well. A pattern
+    with a `tail` ends in an optional group, and only matches with that group count: a long
+    run of letters or digits is then passed in one step, not tried again from each of them."""
 
     kind: str
     pattern: re.Pattern
@@ -50,11 +52,12 @@ class Rule(NamedTuple):
     certain: bool
     context: re.Pattern | None = None
     open_ended: bool = False
+    tail: bool = False
 
     def matches(self, text: str) -> Iterator[tuple[int, int]]:
         """Start and end of each valid match."""
         if not self.open_ended:
-            yield from (m.span() for m in self.pattern.finditer(text) if self.valid(m[0]))
+            yield from (m.span() for m in self.pattern.finditer(text) if (m.lastindex or not self.tail) and self.valid(m[0]))
             return
         at = 0
         while m := self.pattern.search(text, at):
@@ -68,8 +71,8 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("email", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda s: True, "@", 1.0, True),
-    Rule("ip", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), lambda s: all(int(p[-4:]) <= 255 and len(p.lstrip("0")) <= 3 for p in s.split(".")), ".", 1.0, True),
+    Rule("email", re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda s: True, "@", 1.0, True, tail=True),
+    Rule("ip", re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?"), lambda s: all(int(p[-4:]) <= 255 and len(p.lstrip("0")) <= 3 for p in s.split(".")), ".", 1.0, True, tail=True),
     Rule("card", re.compile(r"[0-9]([\x20-]?[0-9])+"), lambda s: 16 <= len(d := _digits(s)) <= 19 and luhn(d), "", 1.0, True),
     Rule("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda s: 8 <= len(_digits(s)) <= 15, "+", 1.0, True),
     # Shorter card numbers and numbers in local form are common by chance, so they need context.
