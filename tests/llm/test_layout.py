@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from goldvein.llm import hilbert, packing
 
@@ -63,6 +64,15 @@ def test_hilbert_steps_to_a_neighbour(spark):
     assert all(sum(abs(p - q) for p, q in zip(a, b)) == 1 for a, b in zip(path, path[1:]))
 
 
+def test_a_filter_on_one_value_skips_shards(spark):
+    """Smallest and largest values must rule out most shards; every fourth row is of one hot source."""
+    rows = [(i, "hot" if i % 4 == 0 else f"source {i % 10}", i * 7919 % 1000) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size int")
+    ranges = hilbert.hilbert_shards(df, ["source", "size"], 40, ["doc_id"]).groupBy("shard").agg(F.min("source"), F.max("source")).collect()
+    sources = {r[1] for r in rows}
+    assert sum(low <= s <= high for s in sources for _, low, high in ranges) < 0.5 * 40 * len(sources)
+
+
 def test_shards(spark, docs, scratch):
     placed = hilbert.hilbert_shards(docs.select("doc_id", "lang", "part"), ["doc_id", "lang", "part"], 5, ["doc_id"])
     rows = collections.defaultdict(list)
