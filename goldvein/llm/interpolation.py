@@ -1,12 +1,15 @@
 """Language-model scores with deleted interpolation.
 
-The model spells words in bytes. It mixes the maximum-likelihood estimates of byte n-grams of
-orders one to five and a uniform one. How much each counts depends on how often the context was
-seen: contexts fall into buckets by frequency, and each bucket's weights are learned by
-expectation-maximisation on counts from training texts that the estimates left out.
+A word's probability after the two before it mixes four estimates: how often it followed both,
+how often it followed the last one, how often it occurs at all, and how likely its letters are.
+How much each counts depends on how often the two contexts were seen: contexts fall into buckets
+by frequency, and each bucket's weights are learned by expectation-maximisation on texts that the
+counts left out.
 
-Beside it, `word_scores` gives the plain add-one word model that scores are compared with. Its
-vocabulary grows with the corpus, so no task holds it: words meet their counts by shuffle."""
+The counts cover all training texts and grow with them, so no task holds them. Texts are stored in
+slices as numbered words. Each slice sends its different n-grams, dealt out by hash, and gets their
+counts back, so a frequent n-gram costs one item a slice. Beside the score stands that of a plain
+add-one word model."""
 
 from __future__ import annotations
 
@@ -16,268 +19,286 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldvein.llm import packed
-from goldvein.llm.text import IS_SPACE, LOWER, per_text, slices, utf8, words
-
-ORDER = 5
-#: Texts are dealt by crc32 of their id; this remainder of 7 is never learned from.
-FOLDS, TEST_FOLD = 7, 2
-#: This remainder's counts are left out of the estimates while the weights are learned.
-DELETED_FOLD = 3
-EM_STEPS = 25
-#: Words with at least one in so many of all tokens are counted ahead and not shuffled.
-COMMON_SHARE = 4096
-
-END_OF_TEXT = np.uint64(0x0E0F7E87)
-
-
-def folds(rows: pa.RecordBatch) -> np.ndarray:
-    return np.array([zlib.crc32(str(i).encode()) % FOLDS for i in rows.column("doc_id").to_pylist()], np.int64)
-
-
-def spelled(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text as its lower-cased words, every one closed by a space, and a closing line end.
-
-    Returns the code of the last ORDER bytes at each of those bytes, and where texts begin."""
-    space = IS_SPACE[data]
-    keep = ~space
-    keep[1:] |= space[1:] & ~space[:-1]
-    begins = at[:-1][np.diff(at) > 0]
-    keep[begins] = ~space[begins]
-    closes = at[1:] - 1
-    open_end = np.where(np.diff(at) > 0, ~space[np.maximum(closes, 0)], False) if len(data) else np.zeros(len(at) - 1, bool)
-    sizes = per_text(keep, at)
-    extra = open_end + 1
-    new_at = np.concatenate([[0], np.cumsum(sizes + extra)])
-    out = np.full(new_at[-1], 32, np.uint8)
-    shift = np.repeat(np.cumsum(extra) - extra, sizes)
-    kept = data[keep]
-    out[np.arange(len(kept)) + shift] = np.where(IS_SPACE[kept], 32, LOWER[kept])
-    out[new_at[1:] - 1] = 10
-    code = out.astype(np.int64)
-    for k in range(1, ORDER):
-        before = np.full(len(out), 10, np.int64)
-        before[k:] = out[:-k]
-        first = (new_at[:-1][:, None] + np.arange(k)).ravel()
-        before[first[first < len(out)]] = 10
-        code |= before << 8 * k
-    return code, new_at
-
-
-def gram_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(gram, kept, deleted): how often each byte n-gram occurs in training texts, by their part."""
+from goldvein.llm.scratch import Scratch
+from goldvein.llm.text import IS_SPACE, LOWER, mix, per_text, slices, utf8, words
+
+#: Texts are dealt by crc32 of their id; the first remainder of 7 is never learned from, and the
+#: second is left out of the counts while the weights are learned.
+FOLDS, TEST_FOLD, DELETED_FOLD = 7, 2, 3
+LEARNED, DELETED, HELD_OUT = 0, 1, 2
+EM_STEPS = 30
+SLICE_BYTES = 1 << 22
+#: Frequency buckets of each of the two contexts; the first is for contexts never seen.
+BUCKETS = 8
+
+END_OF_TEXT, START = np.uint64(0x0E0F7E87), np.uint64(0x57A27)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def kinds(ids: pa.Array) -> np.ndarray:
+    """Whether each text is learned from, left out at first, or held out; a null id counts as an empty one."""
+    fold = np.array([zlib.crc32(b"" if i is None else str(i).encode()) % FOLDS for i in ids.to_pylist()], np.int64)
+    return np.where(fold == TEST_FOLD, HELD_OUT, np.where(fold == DELETED_FOLD, DELETED, LEARNED))
+
+
+def letter_pairs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each byte with the one before it, as before * 256 + byte; separators are spaces, and one stands before each text."""
+    own = np.where(IS_SPACE[data], 32, LOWER[data]).astype(np.int64)
+    before = np.full(len(own), 32)
+    before[1:] = own[:-1]
+    before[at[:-1][at[:-1] < len(own)]] = 32
+    return before << 8 | own
+
+
+def letter_model(rows: DataFrame) -> np.ndarray:
+    """log10 probability of each byte after another one, from all learned texts: a table of 256 x 256."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, n = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
+        n = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for rows in slices(batch, "text", 1 << 22):
-                fold = folds(rows)
-                code, at = spelled(*utf8(rows.column("text")))
-                of = np.repeat(fold, np.diff(at))
-                for k, own in enumerate((code[(of != TEST_FOLD) & (of != DELETED_FOLD)], code[of == DELETED_FOLD])):
-                    seen, count = np.unique(own, return_counts=True)
-                    both, where = np.unique(np.concatenate([gram, seen]), return_inverse=True)
-                    total = np.zeros((len(both), 2), np.int64)
-                    total[where[: len(gram)]] = n
-                    total[where[len(gram) :], k] += count
-                    gram, n = both, total
-        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n[:, 0]), pa.array(n[:, 1])], ["gram", "kept", "deleted"])
+            for own in slices(batch, "text", SLICE_BYTES):
+                data, at = utf8(own.column("text"))
+                learned = np.repeat(kinds(own.column("doc_id")) == LEARNED, np.diff(at))
+                n += np.bincount(letter_pairs(data, at)[learned], minlength=1 << 16)
+        pair = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int32)), pa.array(n[pair])], ["pair", "n"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "gram long, kept long, deleted long").groupBy("gram").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted"))
+    found = rows.mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    n = np.full(1 << 16, 0.01)
+    n[found.column("pair").to_numpy()] += found.column("n").to_numpy()
+    n[32 << 8 | 32] = 0  # Runs of separators are one.
+    n = n.reshape(256, 256)
+    return np.log10(np.maximum(n, 1e-300) / n.sum(axis=1, keepdims=True))
 
 
-class Interpolated(NamedTuple):
-    """Counts of n-grams and contexts by order, as sorted arrays, and each bucket's mixture weights."""
+CODED = "slice long, kind int, ids array<long>, sizes binary, vocabulary binary, spelled binary, low binary, high binary"
 
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    weights: np.ndarray
-    logs: np.ndarray | None = None
 
-    @staticmethod
-    def counted(gram: np.ndarray, n: np.ndarray) -> Interpolated:
-        grams, contexts = [], []
-        for order in range(1, ORDER + 1):
-            for length, drop, out in ((order, 0, grams), (order - 1, 8, contexts)):
-                code = gram >> drop & ((1 << 8 * length) - 1)
-                keys, where = np.unique(code, return_inverse=True)
-                out.append((keys, np.bincount(where, n, minlength=len(keys))))
-        return Interpolated(grams, contexts, np.full((64, ORDER + 1), 1 / (ORDER + 1)))
-
-    def estimates(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's estimate by order (the first is uniform), and its context's frequency bucket."""
-        p = np.full((len(gram), ORDER + 1), 1 / 256)
-        for order in range(1, ORDER + 1):
-            up = _looked_up(self.grams[order - 1], gram & ((1 << 8 * order) - 1))
-            down = _looked_up(self.contexts[order - 1], gram >> 8 & ((1 << 8 * (order - 1)) - 1))
-            p[:, order] = up / np.maximum(down, 1)
-        return p, np.log2(down + 1).astype(np.int64)
-
-    def fitted(self, gram: np.ndarray, n: np.ndarray) -> Interpolated:
-        """With mixture weights learned from the left-out counts `n`."""
-        p, bucket = self.estimates(gram)
-        weights = self.weights
-        for _ in range(EM_STEPS):
-            share = weights[bucket] * p
-            share *= (n / share.sum(axis=1))[:, None]
-            # One imagined count for each estimate keeps every weight above zero.
-            weights = np.column_stack([np.bincount(bucket, share[:, k], minlength=64) for k in range(ORDER + 1)]) + 1.0
-            weights /= weights.sum(axis=1, keepdims=True)
-        return self._replace(weights=weights)
-
-    def log10(self, gram: np.ndarray) -> np.ndarray:
-        p, bucket = self.estimates(gram)
-        return np.log10((self.weights[bucket] * p).sum(axis=1))
-
-    def log10_each(self, code: np.ndarray) -> np.ndarray:
-        """The same for many codes that repeat: known n-grams are worked out ahead, others once."""
-        keys = self.grams[-1][0]
-        i = np.minimum(np.searchsorted(keys, code), max(len(keys) - 1, 0))
-        known = keys[i] == code if len(keys) else np.zeros(len(code), bool)
-        out = np.zeros(len(code))
-        out[known] = self.logs[i[known]]
-        new, where = np.unique(code[~known], return_inverse=True)
-        out[~known] = self.log10(new)[where]
-        return out
-
-
-def _looked_up(table: tuple[np.ndarray, np.ndarray], key: np.ndarray) -> np.ndarray:
-    keys, values = table
-    if not len(keys):
-        return np.zeros(len(key))
-    i = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-    return np.where(keys[i] == key, values[i], 0.0)
-
-
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Interpolated:
-    """Learn from all texts but those of TEST_FOLD. The table of byte n-grams is bounded by the
-    scripts that the corpus uses, not by its size."""
-    table = gram_counts(docs, id_col, text_col).toArrow()
-    gram, kept, deleted = (table.column(c).to_numpy() for c in ("gram", "kept", "deleted"))
-    order = np.argsort(gram)
-    gram, kept, deleted = gram[order], kept[order], deleted[order]
-    learned = Interpolated.counted(gram[kept > 0], kept[kept > 0]).fitted(gram[deleted > 0], deleted[deleted > 0].astype(float))
-    whole = Interpolated.counted(gram, kept + deleted)._replace(weights=learned.weights)
-    return whole._replace(logs=whole.log10(gram))
-
-
-def _tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Text and 48-bit-and-more hash of every word, and of each text's end, in order of text."""
-    w = words(*utf8(rows.column("text")))
-    doc = np.concatenate([w.doc, np.arange(rows.num_rows)])
-    order = np.argsort(doc, kind="stable")
-    return doc[order], np.concatenate([w.hash, np.full(rows.num_rows, END_OF_TEXT)])[order]
-
-
-def _vocabulary(rows: DataFrame, n_parts: int) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """All training tokens, different ones, and the common ones (sorted) with their exact counts."""
+def coded_texts(rows: DataFrame, letters: np.ndarray) -> DataFrame:
+    """Texts in slices of one kind: their ids and sizes in tokens, the slice's different words (hash
+    and log10 probability of the letters), and every token as a number into these."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for own in slices(batch, "text", 1 << 22):
-                doc, h = _tokens(own)
-                h, n = np.unique(h[folds(own)[doc] != TEST_FOLD], return_counts=True)
-                order, edges = packed.by_part((h & np.uint64(0xFFFF)) % np.uint64(n_parts), n_parts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_parts, dtype=np.int32)), packed.blobs(h[order], edges), packed.blobs(n[order].astype(np.uint32), edges)],
-                                                 ["part", "words", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = list(batches)
-        h, where = np.unique(packed.unpacked(got, "words", np.uint64), return_inverse=True)
-        n = np.bincount(where, packed.unpacked(got, "counts", np.uint32), minlength=len(h)).astype(np.int64)
-        top = np.argsort(-n, kind="stable")[:1024]
-        yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())]), pa.array([len(h)]), pa.array([h[top].tobytes()], pa.binary()), pa.array([n[top].tobytes()], pa.binary())],
-                                         ["tokens", "different", "words", "counts"])
-
-    found = (rows.mapInArrow(deal, "part int, words binary, counts binary").repartitionById(n_parts, "part")
-             .mapInArrow(add, "tokens long, different long, words binary, counts binary").toArrow())
-    tokens, different = (sum(found.column(c).to_pylist()) for c in ("tokens", "different"))
-    h, n = (np.frombuffer(b"".join(found.column(c).to_pylist()), t) for c, t in (("words", np.uint64), ("counts", np.int64)))
-    common = np.flatnonzero(n * COMMON_SHARE >= tokens)
-    common = common[np.argsort(h[common])]
-    return tokens, different, h[common], n[common]
-
-
-def scores(docs: DataFrame, model: Interpolated, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every text's log10 probability under the model and under an add-one word model.
+            kind = kinds(batch.column("doc_id"))
+            for k in np.unique(kind).tolist():
+                for own in slices(batch.filter(pa.array(kind == k)), "text", SLICE_BYTES):
+                    data, at = utf8(own.column("text"))
+                    w = words(data, at)
+                    total = np.concatenate([[0], np.cumsum(letters.ravel()[letter_pairs(data, at)])])
+                    spelled = total[w.end] - total[w.start] + letters[LOWER[data[w.end - 1]], 32]
+                    doc = np.concatenate([w.doc, np.arange(own.num_rows)])
+                    order = np.argsort(doc, kind="stable")
+                    h = np.concatenate([w.hash, np.full(own.num_rows, END_OF_TEXT)])[order]
+                    spelled = np.concatenate([spelled, np.full(own.num_rows, letters[32, 10])])[order]
+                    vocabulary, first, token = np.unique(h, return_index=True, return_inverse=True)
+                    cells = [np.bincount(doc, minlength=own.num_rows).astype(np.int32), vocabulary, spelled[first].astype(np.float32),
+                             (token & 0xFFFF).astype(np.uint16), (token >> 16).astype(np.uint16)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([number]), pa.array([k], pa.int32()), pa.array([own.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                         *(pa.array([c.tobytes()], pa.binary()) for c in cells)], [c.split()[0] for c in CODED.split(", ")])
+                    number += 1
+
+    return rows.mapInArrow(run, CODED)
+
+
+class Slice(NamedTuple):
+    """One slice's texts as numbered words, with its different n-grams of two and three words.
+
+    `pair` and `triple` tell each token's n-gram, as an index into `grams`."""
+
+    sizes: np.ndarray
+    vocabulary: np.ndarray
+    spelled: np.ndarray
+    token: np.ndarray
+    grams: np.ndarray
+    times: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+
+    @staticmethod
+    def read(row: dict) -> Slice:
+        of = lambda name, kind: np.frombuffer(row[name], kind)
+        sizes, vocabulary = of("sizes", np.int32), of("vocabulary", np.uint64)
+        token = of("low", np.uint16) | of("high", np.uint16).astype(np.int64) << 16
+        first = np.cumsum(sizes) - sizes
+        h = vocabulary[token]
+        last, before = (np.full(len(h), START) for _ in range(2))
+        last[1:] = h[:-1]
+        last[first] = START
+        before[1:] = last[:-1]
+        before[first] = START
+        pair = mix(last * _ODD + h)
+        triple = mix((mix(before * _ODD + last) + np.uint64(1)) * _ODD + h)
+        grams, where, times = np.unique(np.concatenate([pair, triple]), return_inverse=True, return_counts=True)
+        return Slice(sizes, vocabulary, of("spelled", np.float32), token, grams, times, where[: len(h)], where[len(h) :])
+
+    def dealt(self, n_parts: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Order and edges by target partition, of the words and of the n-grams."""
+        part = lambda h: ((h >> np.uint64(40)) % np.uint64(n_parts)).astype(np.int64)
+        return packed.by_part(part(self.vocabulary), n_parts), packed.by_part(part(self.grams), n_parts)
+
+
+DEALT = "part int, slice long, kind int, words binary, word_n binary, low binary, high binary, gram_n binary"
+COUNTED = "slice long, kind int, part int, word_n binary, word_learned binary, gram_n binary, gram_learned binary, tokens long, learned long, different long"
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
-    Columns doc_id, held_out (not learned from), n_tokens (words and one end), n_known (those that
-    training texts have), train_tokens, base_score and score. A null text is empty: just an end.
-    Ids must be unique, for a text's tokens are scored in many tasks and summed by id."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    n_parts = packed.partitions(docs)
-    tokens, different, common, common_n = _vocabulary(rows, n_parts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+def counted(coded: DataFrame, n_parts: int) -> DataFrame:
+    """For every slice and partition, how often the slice's words and n-grams occur in all training texts.
+
+    Rows without a slice hold each partition's totals. N-grams are told apart by 40 bits of their
+    hash beside the partition's own, words by all 64."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own in slices(batch, "text", 1 << 22):
-                ids, fold = own.column("doc_id").to_numpy(), folds(own)
-                code, at = spelled(*utf8(own.column("text")))
-                score = per_text(shared.value.log10_each(code), at)
-                doc, h = _tokens(own)
-                size = np.bincount(doc, minlength=len(ids))
-                i = np.minimum(np.searchsorted(common, h), max(len(common) - 1, 0))
-                hit = common[i] == h if len(common) else np.zeros(len(h), bool)
-                base = np.bincount(doc[hit], np.log10(common_n[i[hit]] + 1.0), minlength=len(ids))
-                known = np.bincount(doc[hit], minlength=len(ids))
-                # The text's own row, then its less common tokens, dealt out by word.
-                part = ids.view(np.uint64) % np.uint64(n_parts)
-                order, cuts = packed.by_part(part, n_parts)
-                texts = [packed.blobs(a[order], cuts) for a in (ids, fold, size.astype(np.int64), known.astype(np.int64), base, score)]
-                doc, h, fold = doc[~hit], h[~hit], fold[doc[~hit]] != TEST_FOLD
-                part = (h & np.uint64(0xFFFF)) % np.uint64(n_parts)
-                order, edges = packed.by_part(part, n_parts)
-                doc, h = doc[order], h[order]
-                new = packed.runs(doc, part[order])
-                cuts = np.searchsorted(new, edges)
+            for row in batch.to_pylist():
+                own = Slice.read(row)
+                (w, w_at), (g, g_at) = own.dealt(n_parts)
+                times = np.bincount(own.token, minlength=len(own.vocabulary))
+                gram = own.grams[g]
+                some = pa.array((np.diff(w_at) > 0) | (np.diff(g_at) > 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(n_parts, dtype=np.int32)), *texts, packed.blobs(ids[doc[new[:-1]]], cuts), packed.blobs((np.diff(new) * 2 + fold[order][new[:-1]]).astype(np.uint32), cuts),
-                     packed.blobs((h >> np.uint64(16)).astype(np.uint32), edges), packed.blobs((h >> np.uint64(48)).astype(np.uint16), edges)], DEALT)
+                    [pa.array(np.arange(n_parts, dtype=np.int32)), pa.array(np.full(n_parts, row["slice"])), pa.array(np.full(n_parts, row["kind"], np.int32)),
+                     packed.blobs(own.vocabulary[w], w_at), packed.blobs(times[w].astype(np.uint32), w_at), packed.blobs(gram.astype(np.uint32), g_at),
+                     packed.blobs((gram >> np.uint64(32)).astype(np.uint8), g_at), packed.blobs(own.times[g].astype(np.uint32), g_at)], _names(DEALT)).filter(some)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = list(batches)
-        read = lambda name, kind: packed.unpacked(got, name, kind)
-        word = read("low", np.uint32) | read("high", np.uint16).astype(np.uint64) << np.uint64(32)
-        owner, flags = read("owners", np.int64), read("flags", np.uint32)
-        run_of = np.repeat(np.arange(len(owner), dtype=np.uint32), flags >> 1)
-        order = np.argsort(word)
-        at = packed.runs(word[order])
-        learned = np.concatenate([[0], np.cumsum((flags & 1).astype(np.int64)[run_of[order]])])
-        n = np.repeat(learned[at[1:]] - learned[at[:-1]], np.diff(at))
-        base = np.bincount(run_of[order], np.log10(n + 1.0), minlength=len(owner))
-        known = np.bincount(run_of[order[n > 0]], minlength=len(owner))
-        # One row for each text met here, whichever batches brought it.
-        ids, where = np.unique(owner, return_inverse=True)
-        base, known = (np.bincount(where, a, minlength=len(ids)) for a in (base, known))
-        none = np.zeros(len(ids), np.int64)
-        mine = [read(c, t) for c, t in (("ids", np.int64), ("folds", np.int64), ("sizes", np.int64), ("known", np.int64), ("base", np.float64), ("score", np.float64))]
-        all_ids = np.concatenate([mine[0], ids])
-        columns = [np.concatenate(p) for p in zip(mine[1:], (none - 1, none, known.astype(np.int64), base, none.astype(float)))]
-        order, edges = packed.by_part(all_ids.view(np.uint64) % np.uint64(n_parts), n_parts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_parts, dtype=np.int32)), *(packed.blobs(a[order], edges) for a in (all_ids, *columns))], SUMMED)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = list(batches)
-        ids, where = np.unique(packed.unpacked(got, "ids", np.int64), return_inverse=True)
-        fold = np.full(len(ids), -1)
-        np.maximum.at(fold, where, packed.unpacked(got, "folds", np.int64))
-        size, known, base, score = (np.bincount(where, packed.unpacked(got, c, t), minlength=len(ids))
-                                    for c, t in (("sizes", np.int64), ("known", np.int64), ("base", np.float64), ("score", np.float64)))
-        base = base - size * np.log10(tokens + different + 1.0)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(fold == TEST_FOLD), *(pa.array(a.astype(np.int64)) for a in (size, known)),
-                                          pa.array(np.full(len(ids), tokens)), pa.array(base), pa.array(score)],
-                                         ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    blobs = lambda names: "part int, " + ", ".join(f"{c} binary" for c in names[1:])
-    return (rows.mapInArrow(deal, blobs(DEALT)).repartitionById(n_parts, "part").mapInArrow(count, blobs(SUMMED)).repartitionById(n_parts, "part")
-            .mapInArrow(add, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
-
-
-SUMMED = ["part", "ids", "folds", "sizes", "known", "base", "score"]
-DEALT = [*SUMMED, "owners", "flags", "low", "high"]
+        got = [b for b in batches if b.num_rows]
+        if not got:
+            return
+        kind = np.concatenate([b.column("kind").to_numpy() for b in got])
+        rows = pa.Table.from_batches(got).select(["slice", "kind", "part"]).combine_chunks()
+        read = lambda name, dtype: packed.unpacked(got, name, dtype)
+        sizes = lambda name, width: np.concatenate([np.diff(np.frombuffer(b.column(name).buffers()[1], np.int32)[b.column(name).offset :][: b.num_rows + 1]) for b in got]) // width
+
+        def totals(key: np.ndarray, n: np.ndarray, size: np.ndarray) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
+            """Blobs of all and of the learned counts for each row, and both for each different key."""
+            of = np.repeat(kind, size)
+            different, where = np.unique(key, return_inverse=True)
+            learned, deleted = (np.bincount(where, n * (of == k), minlength=len(different)).astype(np.int64) for k in (LEARNED, DELETED))
+            every = learned + deleted
+            edges = np.concatenate([[0], np.cumsum(size)])
+            # Only texts left out at first need the counts without them.
+            needed = np.concatenate([[0], np.cumsum(np.where(kind == DELETED, size, 0))])
+            return [packed.blobs(every[where].astype(np.uint32), edges), packed.blobs(learned[where[of == DELETED]].astype(np.uint32), needed)], every, learned
+
+        of_words, every, learned = totals(read("words", np.uint64), read("word_n", np.uint32), sizes("words", 8))
+        gram = read("low", np.uint32) | read("high", np.uint8).astype(np.uint64) << np.uint64(32)
+        of_grams, *_ = totals(gram, read("gram_n", np.uint32), sizes("low", 4))
+        none = pa.nulls(len(kind), pa.int64())
+        yield pa.RecordBatch.from_arrays([*(rows.column(c).chunk(0) for c in ("slice", "kind", "part")), *of_words, *of_grams, none, none, none], _names(COUNTED))
+        numbers = [int(every.sum()), int(learned.sum()), int((every > 0).sum())]
+        yield pa.RecordBatch.from_arrays([pa.array([None], t) for t in (pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4)] + [pa.array([n]) for n in numbers], _names(COUNTED))
+
+    return coded.mapInArrow(deal, DEALT).repartitionById(n_parts, "part").mapInArrow(count, COUNTED)
+
+
+class Estimates(NamedTuple):
+    """Every token's four estimates (letters, word, after one word, after two), its bucket and its word's count."""
+
+    p: np.ndarray
+    bucket: np.ndarray
+    n: np.ndarray
+
+    @staticmethod
+    def of(own: Slice, counts: pa.Table, n_parts: int, tokens: int, which: str) -> Estimates:
+        counts = counts.sort_by("part").combine_chunks().to_batches()
+        dealt = []
+        for (order, _), name in zip(own.dealt(n_parts), ("word", "gram")):
+            n = np.empty(len(order), np.int64)
+            n[order] = packed.unpacked(counts, f"{name}_{which}", np.uint32)
+            dealt.append(n)
+        word_n, gram_n = dealt
+        n, pair, triple = word_n[own.token], gram_n[own.pair], gram_n[own.triple]
+        first = np.cumsum(own.sizes) - own.sizes
+        # A text's first word follows its start, which was seen as often as an end.
+        one, two = np.empty_like(n), np.empty_like(n)
+        one[1:], two[1:] = n[:-1], pair[:-1]
+        one[first] = two[first] = n[first + own.sizes - 1]
+        p = np.column_stack([10.0 ** np.maximum(own.spelled[own.token].astype(float), -300), n / max(tokens, 1), pair / np.maximum(one, 1), triple / np.maximum(two, 1)])
+        return Estimates(p, bucket_of(one, two), n)
+
+
+def bucket_of(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The bucket of contexts of one and of two words that were seen so often."""
+    level = lambda n, step: np.where(n > 0, np.minimum(1 + np.log2(np.maximum(n, 1)) // step, BUCKETS - 1), 0).astype(np.int64)
+    return level(one, 3) * BUCKETS + level(two, 1)
+
+
+def fitted(bucket: np.ndarray, p: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Each bucket's mixture weights, learned from estimates `p` that were met `n` times."""
+    # An estimate after a context never seen gets no weight.
+    usable = np.ones((BUCKETS, BUCKETS, 4))
+    usable[0, :, 2] = usable[:, 0, 3] = 0
+    usable = usable.reshape(-1, 4)
+    weights = usable / usable.sum(axis=1, keepdims=True)
+    for _ in range(EM_STEPS):
+        share = weights[bucket] * p
+        share *= (n / np.maximum(share.sum(axis=1), 1e-300))[:, None]
+        # One imagined count for each estimate keeps every weight above zero.
+        weights = (np.column_stack([np.bincount(bucket, share[:, k], minlength=BUCKETS**2) for k in range(4)]) + 1.0) * usable
+        weights /= weights.sum(axis=1, keepdims=True)
+    return weights
+
+
+def _weights(coded: DataFrame, counts: DataFrame, n_parts: int, learned: int) -> np.ndarray:
+    """Mixture weights from the texts left out of the counts.
+
+    Tokens with about the same estimates are summed first: at most 2**20 sums reach the driver."""
+
+    def gather(left: pa.Table, right: pa.Table) -> pa.Table:
+        own = Estimates.of(Slice.read(left.to_pylist()[0]), right, n_parts, learned, "learned")
+        level = lambda k, step, most: np.minimum(-np.log2(np.maximum(own.p[:, k], 1e-300)) // step, most - 1).astype(np.int64)
+        cell = ((own.bucket * 8 + level(0, 12, 8)) * 8 + level(1, 3, 8)) * 256 + level(2, 1, 16) * 16 + level(3, 0.5, 16)
+        cells, where = np.unique(cell, return_inverse=True)
+        return pa.table({"cell": cells, "n": np.bincount(where).astype(float)} | {f"p{k}": np.bincount(where, own.p[:, k]) for k in range(4)})
+
+    left, right = (t.where(F.col("kind") == DELETED).groupBy("slice") for t in (coded, counts))
+    found = left.cogroup(right).applyInArrow(gather, "cell long, n double, p0 double, p1 double, p2 double, p3 double")
+    sums = found.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("n", "p0", "p1", "p2", "p3")]).toArrow()
+    n = sums.column("n").to_numpy()
+    return fitted(sums.column("cell").to_numpy() >> 14, np.column_stack([sums.column(f"p{k}").to_numpy() for k in range(4)]) / n[:, None], n)
+
+
+def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every text's log10 probability under the interpolated model and under an add-one word model.
 
+    Columns doc_id, held_out (not learned from), n_tokens (words and one end), n_known (those that
+    training texts have), train_tokens, base_score and score. A null text is empty: just an end.
+    Every row gets its own result, also where ids are null or repeat; other columns are ignored."""
+    scratch, n_parts = Scratch(docs.sparkSession), packed.partitions(docs)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    coded = scratch.save(coded_texts(rows, letter_model(rows)))
+    counts = scratch.save(counted(coded, n_parts))
+    totals = counts.where("slice is null").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "learned", "different")]).first()
+    tokens, learned, different = totals
+    counts = counts.where("slice is not null").drop("tokens", "learned", "different")
+    weights = _weights(coded, counts, n_parts, learned)
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.to_pylist()[0]
+        own = Slice.read(row)
+        found = Estimates.of(own, right, n_parts, tokens, "n")
+        at = np.concatenate([[0], np.cumsum(own.sizes)])
+        n = len(own.sizes)
+        return pa.table({
+            "doc_id": pa.array(row["ids"], pa.int64()), "held_out": np.full(n, row["kind"] == HELD_OUT), "n_tokens": own.sizes.astype(np.int64),
+            "n_known": per_text(found.n > 0, at), "train_tokens": np.full(n, tokens),
+            "base_score": per_text(np.log10(found.n + 1.0), at) - own.sizes * np.log10(tokens + different + 1.0),
+            "score": per_text(np.log10(np.maximum((weights[found.bucket] * found.p).sum(axis=1), 1e-300)), at)})
+
+    scored = coded.groupBy("slice").cogroup(counts.drop("word_learned", "gram_learned").groupBy("slice")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    result = Scratch(docs.sparkSession).save(scored)
+    scratch.drop()
+    return result

@@ -39,8 +39,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under the interpolated model, beside a plain word model's."""
-    docs = _documents(spark, folder)
-    return interpolation.scores(docs, interpolation.train(docs))
+    return interpolation.scores(_documents(spark, folder))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
