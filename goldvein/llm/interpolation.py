@@ -1,7 +1,8 @@
 """Language-model scores with deleted interpolation.
 
 A word's probability after the two before it mixes four estimates: how often it followed both,
-how often it followed the last one, how often it occurs at all, and how likely its letters are.
+how often it followed the last one, how often it occurs at all, and an equal share for each known
+word and one for all unknown ones.
 How much each counts depends on how often the two contexts were seen: contexts fall into buckets
 by frequency, and each bucket's weights are learned by expectation-maximisation on texts that the
 counts left out.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from goldvein.llm import packed
 from goldvein.llm.scratch import Scratch
-from goldvein.llm.text import IS_SPACE, LOWER, mix, per_text, slices, utf8, words
+from goldvein.llm.text import mix, per_text, slices, utf8, words
 
 #: Texts are dealt by crc32 of their id; the first remainder of 7 is never learned from, and the
 #: second is left out of the counts while the weights are learned.
@@ -46,42 +47,12 @@ def kinds(ids: pa.Array) -> np.ndarray:
     return np.where(fold == TEST_FOLD, HELD_OUT, np.where(fold == DELETED_FOLD, DELETED, LEARNED))
 
 
-def letter_pairs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Each byte with the one before it, as before * 256 + byte; separators are spaces, and one stands before each text."""
-    own = np.where(IS_SPACE[data], 32, LOWER[data]).astype(np.int64)
-    before = np.full(len(own), 32)
-    before[1:] = own[:-1]
-    before[at[:-1][at[:-1] < len(own)]] = 32
-    return before << 8 | own
+CODED = "slice long, kind int, ids array<long>, sizes binary, vocabulary binary, low binary, high binary"
 
 
-def letter_model(rows: DataFrame) -> np.ndarray:
-    """log10 probability of each byte after another one, from all learned texts: a table of 256 x 256."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            for own in slices(batch, "text", SLICE_BYTES):
-                data, at = utf8(own.column("text"))
-                learned = np.repeat(kinds(own.column("doc_id")) == LEARNED, np.diff(at))
-                n += np.bincount(letter_pairs(data, at)[learned], minlength=1 << 16)
-        pair = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int32)), pa.array(n[pair])], ["pair", "n"])
-
-    found = rows.mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    n = np.full(1 << 16, 0.01)
-    n[found.column("pair").to_numpy()] += found.column("n").to_numpy()
-    n[32 << 8 | 32] = 0  # Runs of separators are one.
-    n = n.reshape(256, 256)
-    return np.log10(np.maximum(n, 1e-300) / n.sum(axis=1, keepdims=True))
-
-
-CODED = "slice long, kind int, ids array<long>, sizes binary, vocabulary binary, spelled binary, low binary, high binary"
-
-
-def coded_texts(rows: DataFrame, letters: np.ndarray) -> DataFrame:
-    """Texts in slices of one kind: their ids and sizes in tokens, the slice's different words (hash
-    and log10 probability of the letters), and every token as a number into these."""
+def coded_texts(rows: DataFrame) -> DataFrame:
+    """Texts in slices of one kind: their ids and sizes in tokens, the hashes of the slice's different
+    words, and every token as a number into these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -89,16 +60,12 @@ def coded_texts(rows: DataFrame, letters: np.ndarray) -> DataFrame:
             kind = kinds(batch.column("doc_id"))
             for k in np.unique(kind).tolist():
                 for own in slices(batch.filter(pa.array(kind == k)), "text", SLICE_BYTES):
-                    data, at = utf8(own.column("text"))
-                    w = words(data, at)
-                    total = np.concatenate([[0], np.cumsum(letters.ravel()[letter_pairs(data, at)])])
-                    spelled = total[w.end] - total[w.start] + letters[LOWER[data[w.end - 1]], 32]
+                    w = words(*utf8(own.column("text")))
                     doc = np.concatenate([w.doc, np.arange(own.num_rows)])
                     order = np.argsort(doc, kind="stable")
                     h = np.concatenate([w.hash, np.full(own.num_rows, END_OF_TEXT)])[order]
-                    spelled = np.concatenate([spelled, np.full(own.num_rows, letters[32, 10])])[order]
-                    vocabulary, first, token = np.unique(h, return_index=True, return_inverse=True)
-                    cells = [np.bincount(doc, minlength=own.num_rows).astype(np.int32), vocabulary, spelled[first].astype(np.float32),
+                    vocabulary, token = np.unique(h, return_inverse=True)
+                    cells = [np.bincount(doc, minlength=own.num_rows).astype(np.int32), vocabulary,
                              (token & 0xFFFF).astype(np.uint16), (token >> 16).astype(np.uint16)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([number]), pa.array([k], pa.int32()), pa.array([own.column("doc_id").to_pylist()], pa.list_(pa.int64())),
@@ -115,7 +82,6 @@ class Slice(NamedTuple):
 
     sizes: np.ndarray
     vocabulary: np.ndarray
-    spelled: np.ndarray
     token: np.ndarray
     grams: np.ndarray
     times: np.ndarray
@@ -137,7 +103,7 @@ class Slice(NamedTuple):
         pair = mix(last * _ODD + h)
         triple = mix((mix(before * _ODD + last) + np.uint64(1)) * _ODD + h)
         grams, where, times = np.unique(np.concatenate([pair, triple]), return_inverse=True, return_counts=True)
-        return Slice(sizes, vocabulary, of("spelled", np.float32), token, grams, times, where[: len(h)], where[len(h) :])
+        return Slice(sizes, vocabulary, token, grams, times, where[: len(h)], where[len(h) :])
 
     def dealt(self, n_parts: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """Order and edges by target partition, of the words and of the n-grams."""
@@ -204,14 +170,14 @@ def counted(coded: DataFrame, n_parts: int) -> DataFrame:
 
 
 class Estimates(NamedTuple):
-    """Every token's four estimates (letters, word, after one word, after two), its bucket and its word's count."""
+    """Every token's four estimates (equal share, word, after one word, after two), its bucket and its word's count."""
 
     p: np.ndarray
     bucket: np.ndarray
     n: np.ndarray
 
     @staticmethod
-    def of(own: Slice, counts: pa.Table, n_parts: int, tokens: int, which: str) -> Estimates:
+    def of(own: Slice, counts: pa.Table, n_parts: int, tokens: int, different: int, which: str) -> Estimates:
         counts = counts.sort_by("part").combine_chunks().to_batches()
         dealt = []
         for (order, _), name in zip(own.dealt(n_parts), ("word", "gram")):
@@ -225,7 +191,7 @@ class Estimates(NamedTuple):
         one, two = np.empty_like(n), np.empty_like(n)
         one[1:], two[1:] = n[:-1], pair[:-1]
         one[first] = two[first] = n[first + own.sizes - 1]
-        p = np.column_stack([10.0 ** np.maximum(own.spelled[own.token].astype(float), -300), n / max(tokens, 1), pair / np.maximum(one, 1), triple / np.maximum(two, 1)])
+        p = np.column_stack([np.full(len(n), 1 / (different + 1)), n / max(tokens, 1), pair / np.maximum(one, 1), triple / np.maximum(two, 1)])
         return Estimates(p, bucket_of(one, two), n)
 
 
@@ -251,15 +217,15 @@ def fitted(bucket: np.ndarray, p: np.ndarray, n: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _weights(coded: DataFrame, counts: DataFrame, n_parts: int, learned: int) -> np.ndarray:
+def _weights(coded: DataFrame, counts: DataFrame, n_parts: int, learned: int, different: int) -> np.ndarray:
     """Mixture weights from the texts left out of the counts.
 
-    Tokens with about the same estimates are summed first: at most 2**20 sums reach the driver."""
+    Tokens with about the same estimates are summed first: at most 2**19 sums reach the driver."""
 
     def gather(left: pa.Table, right: pa.Table) -> pa.Table:
-        own = Estimates.of(Slice.read(left.to_pylist()[0]), right, n_parts, learned, "learned")
+        own = Estimates.of(Slice.read(left.to_pylist()[0]), right, n_parts, learned, different, "learned")
         level = lambda k, step, most: np.minimum(-np.log2(np.maximum(own.p[:, k], 1e-300)) // step, most - 1).astype(np.int64)
-        cell = ((own.bucket * 8 + level(0, 12, 8)) * 8 + level(1, 3, 8)) * 256 + level(2, 1, 16) * 16 + level(3, 0.5, 16)
+        cell = (own.bucket * 32 + level(1, 1, 32)) * 256 + level(2, 1, 16) * 16 + level(3, 0.5, 16)
         cells, where = np.unique(cell, return_inverse=True)
         return pa.table({"cell": cells, "n": np.bincount(where).astype(float)} | {f"p{k}": np.bincount(where, own.p[:, k]) for k in range(4)})
 
@@ -267,7 +233,7 @@ def _weights(coded: DataFrame, counts: DataFrame, n_parts: int, learned: int) ->
     found = left.cogroup(right).applyInArrow(gather, "cell long, n double, p0 double, p1 double, p2 double, p3 double")
     sums = found.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("n", "p0", "p1", "p2", "p3")]).toArrow()
     n = sums.column("n").to_numpy()
-    return fitted(sums.column("cell").to_numpy() >> 14, np.column_stack([sums.column(f"p{k}").to_numpy() for k in range(4)]) / n[:, None], n)
+    return fitted(sums.column("cell").to_numpy() >> 13, np.column_stack([sums.column(f"p{k}").to_numpy() for k in range(4)]) / n[:, None], n)
 
 
 def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -278,17 +244,17 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     Every row gets its own result, also where ids are null or repeat; other columns are ignored."""
     scratch, n_parts = Scratch(docs.sparkSession), packed.partitions(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    coded = scratch.save(coded_texts(rows, letter_model(rows)))
+    coded = scratch.save(coded_texts(rows))
     counts = scratch.save(counted(coded, n_parts))
     totals = counts.where("slice is null").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "learned", "different")]).first()
     tokens, learned, different = totals
     counts = counts.where("slice is not null").drop("tokens", "learned", "different")
-    weights = _weights(coded, counts, n_parts, learned)
+    weights = _weights(coded, counts, n_parts, learned, different)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         own = Slice.read(row)
-        found = Estimates.of(own, right, n_parts, tokens, "n")
+        found = Estimates.of(own, right, n_parts, tokens, different, "n")
         at = np.concatenate([[0], np.cumsum(own.sizes)])
         n = len(own.sizes)
         return pa.table({
