@@ -107,12 +107,22 @@ class Slice(NamedTuple):
 
     def dealt(self, n_parts: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """Order and edges by target partition, of the words and of the n-grams."""
-        part = lambda h: ((h >> np.uint64(40)) % np.uint64(n_parts)).astype(np.int64)
+        part = lambda h: ((h & np.uint64(0xFFFFFF)) % np.uint64(n_parts)).astype(np.int64)
         return packed.by_part(part(self.vocabulary), n_parts), packed.by_part(part(self.grams), n_parts)
 
 
-DEALT = "part int, slice long, kind int, words binary, word_n binary, low binary, high binary, gram_n binary"
-COUNTED = "slice long, kind int, part int, word_n binary, word_learned binary, gram_n binary, gram_learned binary, tokens long, learned long, different long"
+DEALT = "part int, slice long, kind int, words binary, word_n binary, word_n_high binary, low binary, high binary, gram_n binary, gram_n_high binary"
+COUNTED = "slice long, kind int, part int, word_n binary, word_n_high binary, word_learned binary, word_learned_high binary, " \
+          "gram_n binary, gram_n_high binary, gram_learned binary, gram_learned_high binary, tokens long, learned long, different long"
+
+
+def _count_blobs(n: np.ndarray, edges: np.ndarray) -> list[pa.Array]:
+    """Counts as their lowest bytes and the rest, which is nearly always zero and so takes hardly any space."""
+    return [packed.blobs(n.astype(np.uint8), edges), packed.blobs((n >> 8).astype(np.uint32), edges)]
+
+
+def _counts(rows: list[pa.RecordBatch], name: str) -> np.ndarray:
+    return packed.unpacked(rows, name, np.uint8) | packed.unpacked(rows, f"{name}_high", np.uint32).astype(np.int64) << 8
 
 
 def _names(schema: str) -> list[str]:
@@ -127,7 +137,8 @@ def counted(coded: DataFrame, n_parts: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 own = Slice.read(row)
                 (w, w_at), (g, g_at) = own.dealt(n_parts)
                 times = np.bincount(own.token, minlength=len(own.vocabulary))
@@ -135,8 +146,8 @@ def counted(coded: DataFrame, n_parts: int) -> DataFrame:
                 some = pa.array((np.diff(w_at) > 0) | (np.diff(g_at) > 0))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(n_parts, dtype=np.int32)), pa.array(np.full(n_parts, row["slice"])), pa.array(np.full(n_parts, row["kind"], np.int32)),
-                     packed.blobs(own.vocabulary[w], w_at), packed.blobs(times[w].astype(np.uint32), w_at), packed.blobs(gram.astype(np.uint32), g_at),
-                     packed.blobs((gram >> np.uint64(32)).astype(np.uint8), g_at), packed.blobs(own.times[g].astype(np.uint32), g_at)], _names(DEALT)).filter(some)
+                     packed.blobs(own.vocabulary[w], w_at), *_count_blobs(times[w], w_at), packed.blobs((gram >> np.uint64(24)).astype(np.uint32), g_at),
+                     packed.blobs((gram >> np.uint64(56)).astype(np.uint8), g_at), *_count_blobs(own.times[g], g_at)], _names(DEALT)).filter(some)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [b for b in batches if b.num_rows]
@@ -147,24 +158,27 @@ def counted(coded: DataFrame, n_parts: int) -> DataFrame:
         read = lambda name, dtype: packed.unpacked(got, name, dtype)
         sizes = lambda name, width: np.concatenate([np.diff(np.frombuffer(b.column(name).buffers()[1], np.int32)[b.column(name).offset :][: b.num_rows + 1]) for b in got]) // width
 
-        def totals(key: np.ndarray, n: np.ndarray, size: np.ndarray) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
-            """Blobs of all and of the learned counts for each row, and both for each different key."""
-            of = np.repeat(kind, size)
-            different, where = np.unique(key, return_inverse=True)
-            learned, deleted = (np.bincount(where, n * (of == k), minlength=len(different)).astype(np.int64) for k in (LEARNED, DELETED))
-            every = learned + deleted
+        def totals(key: np.ndarray, n: np.ndarray, size: np.ndarray) -> tuple[list[pa.Array], list[int]]:
+            """Blobs of each item's count in all texts, and in the learned ones; and totals of both, and of different keys."""
+            of = np.repeat(kind.astype(np.uint8), size)
+            every, learned, sums = np.empty(len(key), np.uint32), np.empty(len(key), np.uint32), np.zeros(3, np.int64)
+            for share in range(8):  # An eighth of the keys at a time keeps the working arrays small.
+                at = np.flatnonzero(key & np.uint64(7) == share)
+                different, where = np.unique(key[at], return_inverse=True)
+                n_learned, n_deleted = (np.bincount(where, n[at] * (of[at] == k), minlength=len(different)).astype(np.int64) for k in (LEARNED, DELETED))
+                every[at], learned[at] = (n_learned + n_deleted)[where], n_learned[where]
+                sums += (n_learned + n_deleted).sum(), n_learned.sum(), np.count_nonzero(n_learned + n_deleted)
             edges = np.concatenate([[0], np.cumsum(size)])
             # Only texts left out at first need the counts without them.
             needed = np.concatenate([[0], np.cumsum(np.where(kind == DELETED, size, 0))])
-            return [packed.blobs(every[where].astype(np.uint32), edges), packed.blobs(learned[where[of == DELETED]].astype(np.uint32), needed)], every, learned
+            return [*_count_blobs(every, edges), *_count_blobs(learned[of == DELETED], needed)], sums.tolist()
 
-        of_words, every, learned = totals(read("words", np.uint64), read("word_n", np.uint32), sizes("words", 8))
+        of_words, numbers = totals(read("words", np.uint64), _counts(got, "word_n"), sizes("words", 8))
         gram = read("low", np.uint32) | read("high", np.uint8).astype(np.uint64) << np.uint64(32)
-        of_grams, *_ = totals(gram, read("gram_n", np.uint32), sizes("low", 4))
+        of_grams, _ = totals(gram, _counts(got, "gram_n"), sizes("low", 4))
         none = pa.nulls(len(kind), pa.int64())
         yield pa.RecordBatch.from_arrays([*(rows.column(c).chunk(0) for c in ("slice", "kind", "part")), *of_words, *of_grams, none, none, none], _names(COUNTED))
-        numbers = [int(every.sum()), int(learned.sum()), int((every > 0).sum())]
-        yield pa.RecordBatch.from_arrays([pa.array([None], t) for t in (pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4)] + [pa.array([n]) for n in numbers], _names(COUNTED))
+        yield pa.RecordBatch.from_arrays([pa.array([None], t) for t in (pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 8)] + [pa.array([n]) for n in numbers], _names(COUNTED))
 
     return coded.mapInArrow(deal, DEALT).repartitionById(n_parts, "part").mapInArrow(count, COUNTED)
 
@@ -182,7 +196,7 @@ class Estimates(NamedTuple):
         dealt = []
         for (order, _), name in zip(own.dealt(n_parts), ("word", "gram")):
             n = np.empty(len(order), np.int64)
-            n[order] = packed.unpacked(counts, f"{name}_{which}", np.uint32)
+            n[order] = _counts(counts, f"{name}_{which}")
             dealt.append(n)
         word_n, gram_n = dealt
         n, pair, triple = word_n[own.token], gram_n[own.pair], gram_n[own.triple]
@@ -245,7 +259,7 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     scratch, n_parts = Scratch(docs.sparkSession), packed.partitions(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     coded = scratch.save(coded_texts(rows))
-    counts = scratch.save(counted(coded, n_parts))
+    counts = scratch.save(counted(coded, n_parts), free_shuffles=True)
     totals = counts.where("slice is null").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "learned", "different")]).first()
     tokens, learned, different = totals
     counts = counts.where("slice is not null").drop("tokens", "learned", "different")
@@ -263,7 +277,7 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             "base_score": per_text(np.log10(found.n + 1.0), at) - own.sizes * np.log10(tokens + different + 1.0),
             "score": per_text(np.log10(np.maximum((weights[found.bucket] * found.p).sum(axis=1), 1e-300)), at)})
 
-    scored = coded.groupBy("slice").cogroup(counts.drop("word_learned", "gram_learned").groupBy("slice")).applyInArrow(
+    scored = coded.groupBy("slice").cogroup(counts.drop(*[c for c in counts.columns if "learned" in c]).groupBy("slice")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     result = Scratch(docs.sparkSession).save(scored)
     scratch.drop()

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from goldvein.sources.store import checkpoint_root
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Stores tables under the shared checkpoint folder and removes the ones it stored.
 
@@ -20,9 +23,17 @@ class Scratch:
         self.root = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
         self.stored: list[str] = []
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
+        """Store a table and return it as read from there.
+
+        With `free_shuffles`, Spark drops the shuffle files behind it at once, not when memory is next cleaned."""
         path = f"{self.root}/{len(self.stored)}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES)
+        self.spark.conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         self.stored.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
