@@ -34,6 +34,8 @@ FOLDS, TEST_FOLD, DELETED_FOLD = 7, 2, 3
 LEARNED, DELETED, HELD_OUT = 0, 1, 2
 EM_STEPS = 30
 SLICE_BYTES = 1 << 22
+#: Words are hashed in smaller runs, as that takes many times a text's bytes.
+HASHED_BYTES = 1 << 19
 #: Frequency buckets of each of the two contexts; the first is for contexts never seen.
 BUCKETS = 8
 
@@ -47,6 +49,14 @@ def kinds(ids: pa.Array) -> np.ndarray:
     return np.where(fold == TEST_FOLD, HELD_OUT, np.where(fold == DELETED_FOLD, DELETED, LEARNED))
 
 
+def tokens_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of tokens, and the hashes of all tokens: the words, then one end for each text."""
+    w = words(*utf8(rows.column("text")))
+    doc = np.concatenate([w.doc, np.arange(rows.num_rows)])
+    h = np.concatenate([w.hash, np.full(rows.num_rows, END_OF_TEXT)])
+    return np.bincount(doc, minlength=rows.num_rows), h[np.argsort(doc, kind="stable")]
+
+
 CODED = "slice long, kind int, ids array<long>, sizes binary, vocabulary binary, low binary, high binary"
 
 
@@ -60,12 +70,9 @@ def coded_texts(rows: DataFrame) -> DataFrame:
             kind = kinds(batch.column("doc_id"))
             for k in np.unique(kind).tolist():
                 for own in slices(batch.filter(pa.array(kind == k)), "text", SLICE_BYTES):
-                    w = words(*utf8(own.column("text")))
-                    doc = np.concatenate([w.doc, np.arange(own.num_rows)])
-                    order = np.argsort(doc, kind="stable")
-                    h = np.concatenate([w.hash, np.full(own.num_rows, END_OF_TEXT)])[order]
+                    sizes, h = (np.concatenate(a) for a in zip(*map(tokens_of, slices(own, "text", HASHED_BYTES))))
                     vocabulary, token = np.unique(h, return_inverse=True)
-                    cells = [np.bincount(doc, minlength=own.num_rows).astype(np.int32), vocabulary,
+                    cells = [sizes.astype(np.int32), vocabulary,
                              (token & 0xFFFF).astype(np.uint16), (token >> 16).astype(np.uint16)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([number]), pa.array([k], pa.int32()), pa.array([own.column("doc_id").to_pylist()], pa.list_(pa.int64())),
@@ -122,7 +129,7 @@ def _count_blobs(n: np.ndarray, edges: np.ndarray) -> list[pa.Array]:
 
 
 def _counts(rows: list[pa.RecordBatch], name: str) -> np.ndarray:
-    return packed.unpacked(rows, name, np.uint8) | packed.unpacked(rows, f"{name}_high", np.uint32).astype(np.int64) << 8
+    return packed.unpacked(rows, name, np.uint8) | packed.unpacked(rows, f"{name}_high", np.uint32) << np.uint32(8)
 
 
 def _names(schema: str) -> list[str]:
