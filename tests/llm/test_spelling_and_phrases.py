@@ -158,3 +158,10 @@ def test_collocations_equal_brute_force(spark):
     found = sorted(map(tuple, collocations.collocations(table, top=40).collect()))
     assert found == _collocations(docs, 40) and len(found) > 60
     assert collocations.collocations(table.where("false")).count() == 0
+
+
+def test_words_that_are_language_codes_stay_apart(spark):
+    texts = [("de", "und so und"), ("und", "de la de"), ("en", "de en"), ("de", "en de")]
+    docs = [(lang, ". ".join([text] * n)) for n, (lang, text) in enumerate(texts, 31)]
+    found = sorted(map(tuple, collocations.collocations(spark.createDataFrame(docs, "lang string, text string")).collect()))
+    assert found == _collocations(docs, 2000)
