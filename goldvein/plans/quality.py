@@ -316,7 +316,7 @@ def record_quality(layers: Layers, run: int) -> None:
     table = layers.spark.createDataFrame(checked, "layer string, check_name string, rows_checked bigint")
     report = quality_counts(layers).join(table, ["layer", "check_name"], "left").withColumn("run", F.lit(run))
     path = quality_history_path(layers.warehouse)
-    report.coalesce(1).write.mode("append").parquet(path)
+    layers.warehouse.store.append(path, report)
     layers.warehouse.store._point("audit", "quality_history", path)
 
 

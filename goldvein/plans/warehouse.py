@@ -324,7 +324,7 @@ class Warehouse:
             self.run = self._next_run()
         rows = [(self.run_id, r.layer, r.table_name, r.rows_loaded, r.rows_rejected,
                  r.started_at, float(r.seconds), r.error, self.run, r.layer_seconds) for r in recs]
-        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        self.store.append(self.audit_path, self.spark.createDataFrame(rows, AUDIT_SCHEMA))
         self.store._point("audit", "load_audit", self.audit_path)
 
     def audit(self) -> DataFrame:

@@ -10,7 +10,7 @@ from goldvein.plans import catalog, insights, jobs
 from goldvein.plans.warehouse import Warehouse
 from goldvein.sources.feeds import read_delivery
 from goldvein.sources.schemas import FEEDS
-from goldvein.sources.store import with_version
+from goldvein.sources.store import LoadRecord, with_version
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +100,16 @@ def test_a_failed_run_stays_in_the_history(spark, folder, scratch):
     assert all(r.previous_rows == first[r.layer, r.table_name] for r in rows if r.run == wh.run and not r.error)
 
 
+def test_audit_rows_leave_other_runs_unfinished_files_alone(spark, scratch):
+    wh = Warehouse(spark, "unused", scratch, register=False)
+    unfinished = f"{wh.audit_path}/_temporary/0"
+    os.makedirs(unfinished)
+    for rows in (1, 2):
+        wh.append_audit([LoadRecord("bronze", "crm_cust_info", rows, 0, dt.datetime(2025, 1, 1), 0.5, None)])
+    assert os.path.isdir(unfinished) and os.listdir(f"{scratch}/audit") == ["load_audit"]
+    assert sorted(r.rows_loaded for r in wh.audit().collect()) == [1, 2]
+
+
 def test_added_versions_share_a_location():
     assert with_version(None, "/w/t/a") == "/w/t/a"
     assert with_version(with_version("/w/t/a", "/w/t/b"), "/w/t/c") == "/w/t/{a,b,c}"
