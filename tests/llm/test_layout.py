@@ -87,3 +87,9 @@ def test_shards(spark, docs, scratch):
 def test_empty_tables(no_docs):
     assert hilbert.hilbert_shards(no_docs, ["doc_id", "lang"], 5, ["doc_id"]).count() == 0
     assert packing.pack(packing.token_pieces(no_docs, VOCABULARY)).count() == 0
+
+
+def test_cells_of_text_hold_equal_shares_of_all_rows(spark):
+    df = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"))
+    sizes = df.groupBy(hilbert.quantised(df, "name").alias("cell")).count().collect()
+    assert len(sizes) == 32 and all(abs(r["count"] - 625) <= 1 for r in sizes)
