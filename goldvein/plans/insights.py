@@ -45,16 +45,18 @@ def bought_together(sales: DataFrame) -> DataFrame:
     """Pairs of products found in the same order, with how much oftener than by chance.
 
     Each order's different products, at most as many as there are products, are listed once and
-    paired there, so order lines are never joined with themselves."""
+    paired there, so order lines are never joined with themselves. All figures come from these
+    lists, so that lines are shuffled once."""
     items = (sales.select(G.strip_spaces("sls_ord_num").alias("order"), G.match_key("sls_prd_key").alias("product"))
-             .where(F.col("order").isNotNull() & F.col("product").isNotNull()).distinct())
-    orders = items.groupBy("order").agg(F.array_sort(F.collect_list("product")).alias("products"))
+             .where(F.col("order").isNotNull() & F.col("product").isNotNull()))
+    orders = items.groupBy("order").agg(F.array_sort(F.collect_set("product")).alias("products"))
     pairs = (orders.select("products", F.posexplode("products").alias("at", "product_a"))
              .select("product_a", F.explode(F.expr("slice(products, at + 2, size(products))")).alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
-    counts = items.groupBy("product").agg(F.count("*").alias("n"))
+    counts = orders.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
     a, b = counts.toDF("product_a", "orders_a"), counts.toDF("product_b", "orders_b")
-    everything = orders.agg(F.count("*").alias("orders"))  # one row
+    # One row. No list is empty; reading them lets Spark take the shuffled lists again.
+    everything = orders.agg(F.count_if(F.size("products") > 0).alias("orders"))
     n, n_a, n_b = (F.col(c).cast("double") for c in ("orders_together", "orders_a", "orders_b"))
     return pairs.join(a, "product_a").join(b, "product_b").crossJoin(everything).select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", (n / n_a).alias("confidence_ab"), (n / n_b).alias("confidence_ba"),

@@ -1,10 +1,11 @@
 """Physical plans: work stays in the JVM, and filters and projections reach the scan."""
 
 import os
+import re
 
 import pytest
 
-from goldvein.plans import analytics, jobs
+from goldvein.plans import analytics, insights, jobs
 from goldvein.plans.warehouse import built_warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -120,3 +121,12 @@ def test_small_feeds_are_spread_and_large_ones_left_alone(spark):
     many = spark.range(1000).repartition(cores * 2)
     assert spread_to_cluster(many).rdd.getNumPartitions() == cores * 2
     assert sorted(r.id for r in spread_to_cluster(one).collect()) == list(range(1000))
+
+
+def test_order_lines_are_shuffled_once_for_pairs_of_products(spark):
+    sales = spark.createDataFrame([("1", "a"), ("1", "b"), ("1 ", "A"), ("2", "a")], "sls_ord_num string, sls_prd_key string")
+    found = insights.bought_together(sales)
+    text = plan(found)
+    assert re.search(r"hashpartitioning\(order#\d+, \d+", text)
+    assert not re.search(r"hashpartitioning\(order#\d+, product#", text)
+    assert [tuple(r) for r in found.collect()] == [("A", "B", 1, 2, 1, 0.5, 1.0, 1.0)]
