@@ -74,9 +74,9 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_key(rows, [F.col(c).asc_nulls_first() for c in DIM_PRODUCT_ORDER], "product_key")
 
 
-def hot_sales_keys(sales: DataFrame) -> dict[str, list]:
-    """Product match keys and customer ids holding a large share of the order lines."""
-    return frequent_values(sales, {"product": G.match_key(F.col("sls_prd_key")), "customer": F.col("sls_cust_id")})
+def hot_sales_keys(sales: DataFrame, rows: int | None = None) -> dict[str, list]:
+    """Product match keys and customer ids holding a large share of the order lines (``rows``, if known)."""
+    return frequent_values(sales, {"product": G.match_key(F.col("sls_prd_key")), "customer": F.col("sls_cust_id")}, rows=rows)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,

@@ -22,6 +22,7 @@ from goldvein.sources.schemas import FEEDS, GOLD_OBJECTS
 
 def _gold(spark: SparkSession, source_dir: str, as_of: dt.date, *names: str) -> list[DataFrame]:
     wh = built_warehouse(spark, source_dir, as_of)
+    wh.require(*names)
     return [wh.gold(n) for n in names]
 
 
@@ -281,6 +282,7 @@ def profile_tables(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAUL
 def profile_columns(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Position, type, NULL count and distinct count of every raw feed column."""
     wh = built_warehouse(spark, source_dir, as_of)
+    wh.require(*FEEDS)
     return profile.profile_feeds({name: wh.bronze(name) for name in FEEDS})
 
 

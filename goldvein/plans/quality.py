@@ -293,6 +293,7 @@ def quality_counts(layers: Layers) -> DataFrame:
 
 def dq_report(layers: Layers) -> DataFrame:
     """Run every check, store the counts as a quality table and return them."""
+    layers.warehouse.require(*SILVER_OF_FEED.values(), "fact_sales")
     layers.warehouse.store.write("quality", "dq_report", quality_counts(layers).coalesce(1))
     return layers.warehouse.table("quality", "dq_report")
 

@@ -15,7 +15,7 @@ import hashlib
 import os
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 from functools import wraps
@@ -32,7 +32,7 @@ from goldvein.plans.catalog import described
 from goldvein.plans.gold import star_sql
 from goldvein.sources.feeds import CORRUPT, csv_ingest, feed_path, read_feed, read_feed_until, rejected_flag, spread_to_cluster
 from goldvein.sources.schemas import FEEDS, GOLD_OBJECTS, SILVER_OF_FEED
-from goldvein.sources.store import LoadRecord, TableStore, lasting_root
+from goldvein.sources.store import LAYERS, LoadRecord, TableStore, lasting_root
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -49,6 +49,18 @@ AUDIT_SCHEMA = T.StructType([
 
 COUNT_SCHEMA = "table_name string, rows_loaded bigint"
 
+#: What each clean and each gold table is built from.
+BUILT_FROM = {
+    **{clean: (feed,) for feed, clean in SILVER_OF_FEED.items()},
+    "dim_customers": ("silver_customers", "silver_demographics", "silver_locations"),
+    "dim_products": ("silver_products", "silver_categories"),
+    "fact_sales": ("silver_sales", "dim_customers", "dim_products"),
+    "report_customers": ("fact_sales", "dim_customers"),
+    "report_products": ("fact_sales", "dim_products"),
+}
+#: Gold tables in the order of their loads; those of one group are written side by side.
+GOLD_GROUPS = (("dim_customers", "dim_products"), ("fact_sales",), ("report_customers", "report_products"))
+
 
 def _recorded(load: Callable) -> Callable:
     """Let a layer's load add its audit rows, failed ones too, with how long the whole layer took."""
@@ -76,7 +88,9 @@ class Warehouse:
     With ``register`` the tables are also published in the session catalog
     under the schemas ``bronze``, ``silver`` and ``gold``. ``parallel`` is
     how many independent tables of a layer are written at the same time. A
-    full reload takes in the nightly deliveries up to ``night`` as well.
+    full reload takes in the nightly deliveries up to ``night`` as well. With
+    ``on_demand`` a table that was never loaded is loaded when it is first read,
+    along with those that it is built from and no others.
     """
 
     spark: SparkSession
@@ -87,6 +101,7 @@ class Warehouse:
     register: bool = True
     parallel: int = 4
     night: int = 0
+    on_demand: bool = False
     store: TableStore = field(init=False)
     hot_keys: dict[str, list] = field(default_factory=dict)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
@@ -103,8 +118,23 @@ class Warehouse:
     # ------------------------------------------------------------- layers
 
     def table(self, layer: str, name: str) -> DataFrame:
+        if self.on_demand and layer in LAYERS:
+            self.require(name)
         return self.store.read(layer, name)
 
+    def require(self, *names: str) -> None:
+        """Load the named tables and all that they are built from, as far as they were never loaded."""
+        missing, left = set(), list(names)
+        while left:
+            name = left.pop()
+            layer = "bronze" if name in FEEDS else "gold" if name in GOLD_OBJECTS else "silver"
+            if name not in missing and self.store.location(layer, name) is None:
+                missing.add(name)
+                left += BUILT_FROM.get(name, ())
+        for load, group in ((self.bronze_load, FEEDS), (self.silver_load, SILVER_OF_FEED.values()), (self.gold_publish, GOLD_OBJECTS)):
+            if some := [n for n in group if n in missing]:
+                load(some)
+
     def bronze(self, feed: str) -> DataFrame:
         return self.table("bronze", feed)
 
@@ -146,15 +176,16 @@ class Warehouse:
         return [recs[n] for n in builds]
 
     @_recorded
-    def bronze_load(self) -> DataFrame:
-        """Copy the six feeds, typed by their declared schemas, into bronze.
+    def bronze_load(self, only: Collection[str] = tuple(FEEDS)) -> DataFrame:
+        """Copy the six feeds, or ``only`` some, typed by their declared schemas, into bronze.
 
         CSV lines that do not fit the schema are counted as rejected in the
         same pass that writes the rows.
         """
         builds: dict[str, Callable[[], DataFrame]] = {}
         options: dict[str, dict] = {}
-        for name, schema in FEEDS.items():
+        for name in only:
+            schema = FEEDS[name]
             if self.fmt == "csv":
                 path = feed_path(self.source_dir, name, "csv")
                 builds[name] = lambda p=path, s=schema: csv_ingest(self.spark, p, s, keep_corrupt=True)
@@ -167,8 +198,8 @@ class Warehouse:
         return self._counts(self._write_all("bronze", builds, notes=notes, **options))
 
     @_recorded
-    def silver_load(self) -> DataFrame:
-        """Rebuild the six clean tables from bronze, one load stamp per table."""
+    def silver_load(self, only: Collection[str] = tuple(SILVER_OF_FEED.values())) -> DataFrame:
+        """Rebuild the six clean tables, or ``only`` some, from bronze, one load stamp per table."""
         b = self.bronze
 
         def now() -> dt.datetime:
@@ -182,38 +213,40 @@ class Warehouse:
             "silver_locations": lambda: silver.silver_locations(b("erp_loc_a101"), now()),
             "silver_categories": lambda: silver.silver_categories(b("erp_px_cat_g1v2"), now()),
         }
-        return self._counts(self._write_all("silver", builds, notes={"applied": self._notes("bronze")["applied"]}))
+        return self._counts(self._write_all("silver", {n: builds[n] for n in only},
+                                            notes={"applied": self._notes("bronze")["applied"]}))
 
     @_recorded
-    def gold_publish(self) -> DataFrame:
+    def gold_publish(self, only: Collection[str] = GOLD_OBJECTS) -> DataFrame:
         """Build the star and both reports from silver; switch all five in together.
 
         Each object is written as a new version first: the two dimensions side
         by side, then the fact from the dimension versions just written, then
         both reports from that fact, so keys agree across the five objects.
         Only when all five writes have succeeded are the tables pointed at the
-        new versions.
+        new versions. With ``only`` some, the others are read as they are.
         """
-        s = self.silver
-        dims = self._write_all("gold", {
-            "dim_customers": lambda: described(gold.dim_customers(s("silver_customers"), s("silver_demographics"),
-                                                                  s("silver_locations")), "dim_customers"),
-            "dim_products": lambda: described(gold.dim_products(s("silver_products"), s("silver_categories")),
-                                              "dim_products"),
-        }, publish=False)
-        cust, prod = (self.spark.read.parquet(r.path) for r in dims)
-        hot = gold.hot_sales_keys(s("silver_sales"))
-        (fact_rec,) = self._write_all("gold", {"fact_sales": lambda: described(
-            gold.fact_sales(s("silver_sales"), prod, cust, hot=hot), "fact_sales")}, publish=False)
-        fact = self.spark.read.parquet(fact_rec.path)
-        reps = self._write_all("gold", {
-            "report_customers": lambda: described(reports.report_customers(fact, cust, self.as_of), "report_customers"),
-            "report_products": lambda: described(reports.report_products(fact, prod, self.as_of), "report_products"),
-        }, publish=False)
-        recs = [*dims, fact_rec, *reps]
-        self.store.publish(recs, {"applied": self._notes("silver")["applied"], "hot": hot})
+        s, written = self.silver, {}
+        hot = gold.hot_sales_keys(s("silver_sales"), self.store.rows("silver", "silver_sales")) if "fact_sales" in only else self.hot_keys
+
+        def star(name: str) -> DataFrame:
+            return self.spark.read.parquet(written[name].path) if name in written else self.store.read("gold", name)
+
+        builds = {
+            "dim_customers": lambda: gold.dim_customers(s("silver_customers"), s("silver_demographics"), s("silver_locations")),
+            "dim_products": lambda: gold.dim_products(s("silver_products"), s("silver_categories")),
+            "fact_sales": lambda: gold.fact_sales(s("silver_sales"), star("dim_products"), star("dim_customers"), hot=hot),
+            "report_customers": lambda: reports.report_customers(star("fact_sales"), star("dim_customers"), self.as_of),
+            "report_products": lambda: reports.report_products(star("fact_sales"), star("dim_products"), self.as_of),
+        }
+        for group in GOLD_GROUPS:
+            some = [n for n in group if n in only]
+            if some:
+                recs = self._write_all("gold", {n: lambda n=n: described(builds[n](), n) for n in some}, publish=False)
+                written |= {r.table_name: r for r in recs}
+        self.store.publish(list(written.values()), {"applied": self._notes("silver")["applied"], "hot": hot})
         self.hot_keys = hot
-        return self.spark.createDataFrame([(r.table_name, r.rows_loaded) for r in recs],
+        return self.spark.createDataFrame([(r.table_name, r.rows_loaded) for r in written.values()],
                                           "object_name string, row_count bigint")
 
     def _begin_run(self) -> None:
@@ -374,10 +407,11 @@ def feed_state(spark: SparkSession, source_dir: str) -> tuple:
 
 def built_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF,
                     fmt: str = "parquet") -> Warehouse:
-    """A warehouse over ``source_dir``, loaded once for each state of its feeds.
+    """A warehouse over ``source_dir``, each table loaded once for each state of the feeds.
 
     Queries share it, so the star schema is built and stored once and every
     query reads the stored tables (pruned and filtered at the Parquet scan).
+    A table is loaded when a query first reads it, with those it is built from.
     Later applications find it by the state of the feeds and load nothing.
     """
     state = feed_state(spark, source_dir)
@@ -385,10 +419,7 @@ def built_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = silve
     wh = _BUILT.get(key)
     if wh is None:
         root = lasting_root(spark, "shared-" + _tag(os.path.abspath(source_dir), as_of, fmt, state, _rules()))
-        wh = Warehouse(spark, source_dir, root, as_of, fmt)
-        if len(wh.table_rows()) < len(FEEDS) + len(SILVER_OF_FEED) + len(GOLD_OBJECTS):
-            wh.refresh()
-        _BUILT[key] = wh
+        wh = _BUILT[key] = Warehouse(spark, source_dir, root, as_of, fmt, on_demand=True)
     return wh
 
 

@@ -63,3 +63,23 @@ def test_failed_feed_keeps_previous_table_and_raises(spark, feeds, tmp_path):
     errors = [r for r in wh.audit().collect() if r.error]
     assert [r.table_name for r in errors] == ["crm_sales_details"]
     assert all(spark.catalog.tableExists(f"gold.{n}") for n in GOLD_OBJECTS)
+
+
+def test_a_question_loads_only_the_tables_it_needs(spark, scratch):
+    from goldvein.plans import jobs
+    from goldvein.plans.warehouse import built_warehouse
+    from goldvein.sources.schemas import FEEDS
+
+    for name, schema in FEEDS.items():
+        spark.createDataFrame([(None,) * len(schema.fields)], schema).write.parquet(f"{scratch}/{name}.parquet")
+    wh = built_warehouse(spark, scratch)
+    loaded = lambda: {name for _, name, _ in wh.table_rows()}
+    assert jobs.silver_categories(spark, scratch).count() == 1
+    assert loaded() == {"erp_px_cat_g1v2", "silver_categories"}
+    assert jobs.dq_sales_rule(spark, scratch).count() == 1
+    assert loaded() == {"erp_px_cat_g1v2", "silver_categories", "crm_sales_details", "silver_sales"}
+    assert jobs.sales_trend(spark, scratch).count() == 0
+    assert len(loaded()) == 15 and not any(name.startswith("report") for name in loaded())
+    assert jobs.report_customers(spark, scratch).count() == 0
+    assert len(loaded()) == 16
+    assert wh.history().groupBy("layer", "table_name").count().where("count > 1").count() == 0
