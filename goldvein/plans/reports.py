@@ -8,6 +8,8 @@ customer or product form one NULL-key row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +74,26 @@ def customer_segments(fact: DataFrame, months: int = VIP_MONTHS, spend: int = VI
     return _count_desc(seg, "customer_status", "total_customer")
 
 
+def per_key(lines: DataFrame, key: str, totals: Sequence[Column], different: dict[str, str]) -> DataFrame:
+    """One row per ``key``: the totals over its lines, and how many different values columns have.
+
+    ``different`` names each count and its column. Only the key and the counted value of a line
+    are sent on for a count, so lines with many columns don't travel once for each count.
+    """
+    pairs = [lines.select(key, c).where(F.col(c).isNotNull()).distinct().select(key, F.lit(True).alias(name))
+             for name, c in different.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pairs, lines)
+    return rows.groupBy(key).agg(*totals, *[F.count(name).alias(name) for name in different])
+
+
 def report_customers(fact: DataFrame, cust: DataFrame, as_of: dt.date | Column = DEFAULT_AS_OF) -> DataFrame:
     """One row per buyer: age group, status, order totals, recency, lifespan, averages."""
     a = _date(as_of)
-    per = (dated(fact).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
+    per = per_key(dated(fact), "customer_key", [
         F.sum(F.col("sales_amount").cast("long")).alias("total_sales"),
         F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
         F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date")))
+        F.max("order_date").alias("last_order_date")], {"total_orders": "order_number", "total_products": "product_key"})
     r = by_key_then(per, cust, "customer_key", ["customer_number", "first_name", "last_name", "birthdate"])
     age = G.year_diff(F.col("birthdate"), a).cast("int")
     lifespan = G.month_diff("first_order_date", "last_order_date").cast("int")
@@ -112,14 +124,12 @@ def report_products(fact: DataFrame, prod: DataFrame, as_of: dt.date | Column =
     a = _date(as_of)
     q, s = F.col("quantity"), F.col("sales_amount")
     line_price = F.when(q != 0, s.cast("double") / q.cast("double"))
-    per = (dated(fact).groupBy("product_key").agg(
+    per = per_key(dated(fact), "product_key", [
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
-        F.count_distinct("order_number").alias("total_orders"),
         F.sum(s.cast("long")).alias("total_sales"),
         F.sum(q.cast("long")).alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.avg(line_price).alias("_avg_price")))
+        F.avg(line_price).alias("_avg_price")], {"total_orders": "order_number", "total_customers": "customer_key"})
     r = by_key_then(per, prod, "product_key", ["product_name", "category", "subcategory", "product_cost"])
     lifespan = G.month_diff("first_sale_date", "last_sale_date").cast("int")
     sales, orders = F.col("total_sales"), F.col("total_orders")
