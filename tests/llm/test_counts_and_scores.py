@@ -54,6 +54,23 @@ def test_copies_do_not_narrow_a_language(spark, edits):
     assert len(kept & set(range(60))) >= 58 and len(kept & set(range(60, 360))) >= 290
 
 
+def test_garbled_text_of_any_script_is_rejected(spark):
+    """Made-up Russian and Greek sentences; each garbled one has the same word lengths as clean ones."""
+    rng = random.Random(8)
+    rows = []
+    for lang, vocabulary in (("ru", "дом стоит на берегу тихой реки где растут старые деревья и поют птицы каждое утро летом"),
+                             ("el", "το σπίτι στέκει στην όχθη του ήσυχου ποταμού όπου μεγαλώνουν παλιά δέντρα και πουλιά")):
+        letters = sorted(set(vocabulary) - {" "})
+        for i in range(200):
+            text = " ".join(rng.choices(vocabulary.split(), k=80))
+            bad = i % 20 == 0
+            rows.append((len(rows), "".join(c if c == " " else rng.choice(letters) for c in text) if bad else text, lang, bad))
+    found = quality(spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")).collect()
+    kept = {r.doc_id for r in found if r.kept}
+    assert not kept & {r[0] for r in rows if r[3]}
+    assert len(kept) >= 370
+
+
 def test_kneser_ney_sums_to_one():
     rng = np.random.default_rng(5)
     code, n = np.unique(rng.zipf(1.3, 20_000) % (1 << 20), return_counts=True)
