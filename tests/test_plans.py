@@ -4,8 +4,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from goldvein.plans import analytics, insights, jobs
+from goldvein.plans import analytics, insights, jobs, quality
 from goldvein.plans.warehouse import built_warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -43,8 +44,24 @@ def test_measures_aggregate_before_the_dimension_join(spark, sf):
     assert join_at > 0 and "HashAggregate" in text[join_at:]
 
 
+def test_lines_without_parent_are_counted_before_the_join(spark):
+    lines = spark.createDataFrame([(k,) for k in [1] * 5 + [2] * 3 + [7, 7, None, None, None]], "k int")
+    parents = spark.createDataFrame([(1,), (2,), (2,), (None,)], "p int")
+    counted = quality._lines_without(lines, "k", parents, F.col("p"))
+    assert counted.collect() == [(5,)]
+    assert quality._lines_without(lines.limit(0), "k", parents, F.col("p")).collect() == [(0,)]
+    join = plan(counted).split("Join", 1)[1]
+    assert "partial_count(1)" in join
+
+
+def test_quality_report_reads_no_order_numbers_to_count_lines(spark, sf):
+    layers = quality.Layers.of(spark, sf)
+    layers.warehouse.require("fact_sales")
+    for counted in (quality._orphan_count(layers), quality._star_integrity_count(layers)):
+        assert not re.search(r"ReadSchema: struct<[^>]*(sls_ord_num|order_number)", plan(counted))
+
+
 def test_null_keys_spread_across_join_partitions(spark):
-    from pyspark.sql import functions as F
     from goldvein.operators.joins import lookup, orphans
     left = spark.range(4000).select(F.when(F.col("id") < 0, F.col("id")).alias("k"), F.col("id").alias("v"))
     right = spark.range(100).select(F.col("id").alias("k2"), (F.col("id") * 2).alias("w"))
