@@ -164,9 +164,11 @@ def parse_int_date(c: ColumnOrName) -> Column:
     from the integer's digits arithmetically, without formatting text.
     """
     x = col(c)
-    year, month, day = _div(x, F.lit(10000)), _div(x, F.lit(100)) % 100, x % 100
-    built = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(x.between(10000000, 99999999), F.to_date(built))
+    month, day = (_div(x, F.lit(100)) % 100).cast("int"), (x % 100).cast("int")
+    first = F.make_date(_div(x, F.lit(10000)).cast("int"), month, F.lit(1))
+    built = F.date_add(first, day - 1)
+    # A day past the month's end runs on into the next month, which tells it.
+    return F.when(x.between(10000000, 99999999) & month.between(1, 12) & day.between(1, 31), F.when(F.month(built) == month, built))
 
 
 def valid_int_date(c: ColumnOrName) -> Column:

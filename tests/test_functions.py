@@ -36,6 +36,20 @@ def test_parse_int_date(spark):
     assert [g[0] for g in got] == [e for _, e in cases]
 
 
+def test_integers_are_dates_exactly_when_the_calendar_has_the_day(spark):
+    def day(y, m, d):
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+
+    cases = {y * 10000 + m * 100 + d: day(y, m, d)
+             for y in (1000, 1582, 1900, 2000, 2023, 2024, 9999) for m in range(14) for d in range(33)}
+    df = spark.createDataFrame([(c,) for c in cases], "x int").select("x", G.parse_int_date("x").alias("day"))
+    assert {r.x: r.day for r in df.collect()} == cases
+    assert "timestamp" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_country_and_codes(spark):
     data = [("USA ",), ("",), ("  ",), (None,), (" France",), ("de",), ("us",), ("Deutschland",)]
     got = rows(spark, data, "c string", G.normalize_country("c", silver.COUNTRY_CODES))
