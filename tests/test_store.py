@@ -2,6 +2,7 @@
 
 import pytest
 
+from goldvein.llm.scratch import Scratch
 from goldvein.sources.store import checkpoint_root
 
 
@@ -51,3 +52,10 @@ def test_cluster_without_shared_folder_is_an_error():
 def test_local_mode_falls_back_to_a_private_folder():
     ctx = _Context("local[4]")
     assert checkpoint_root(_Session(ctx)) == ctx.set_to and "goldvein-checkpoints-" in ctx.set_to
+
+
+def test_intermediate_tables_are_stored_tightly(spark):
+    kept = Scratch(spark)
+    saved = kept.save(spark.range(10))
+    assert saved.count() == 10 and all(".zstd." in f for f in saved.inputFiles())
+    kept.drop()
