@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from goldvein.llm import bytepairs, collocations, queries, spelling
+from goldvein.llm.merges import Merges
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -45,6 +46,21 @@ def test_ids_are_those_of_tiktoken(spark, tiktoken_encoding):
     assert bytepairs.encode(docs.where("false"), RANKS).count() == 0
 
 
+def test_short_words_merge_side_by_side():
+    """A made-up vocabulary in which "abc" ranks before "ab", so that one merge can call for an earlier one."""
+    import tiktoken
+
+    ranks = {bytes([b]): b for b in range(256)} | {t.encode(): 256 + n for n, t in enumerate(["abc", "aa", "ab", "ca", "abab", "bb", "aaa"])}
+    plain = tiktoken.Encoding("own", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
+    pairs = {ranks[t[:cut]] << 32 | ranks[t[cut:]]: n for t, n in ranks.items() for cut in range(1, len(t)) if t[:cut] in ranks and t[cut:] in ranks}
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abc", k=draw.randrange(1, 14))) for _ in range(2000)]
+    found = Merges(pairs, np.arange(len(ranks)), np.arange(256)).replay([w.encode() for w in words])
+    # A word that is a token as a whole never gets to its merges.
+    assert all(np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(w) for w, ids in zip(words, found) if w.encode() not in ranks)
+    assert Merges({}, np.arange(256), np.arange(256)).replay([b"ab", b"c"]) == [np.array(ids, "<u4").tobytes() for ids in ([97, 98], [99])]
+
+
 def test_round_trip_digests(spark, scratch, tiktoken_encoding):
     spark.createDataFrame([(1, "The same, twice"), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     ids = np.array(tiktoken_encoding.encode_ordinary("The same, twice"), "<u4")
