@@ -56,6 +56,15 @@ def test_words_have_the_tokenizers_ids():
         assert np.frombuffer(words[w.encode()], np.uint32).tolist() == words.tokenizer.encode(w, add_special_tokens=False).ids
 
 
+def test_words_learned_together_have_the_same_ids():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    some = ["The", "naïve.", "ÉTÉ!?", "can't", "unbelievably$$$", "a", "a|<>", "x" * 40, "Zürich-", "thing_", "b\\", "4.", "", "q]^`~"]
+    words.learn([w.encode() for w in some])
+    assert {b"The", b"unbelievably$$$", b"a|<>", b"thing_"} <= words.keys()
+    for w in some:
+        assert np.frombuffer(words[w.encode()], np.uint32).tolist() == words.tokenizer.encode(w, add_special_tokens=False).ids
+
+
 def test_hilbert_steps_to_a_neighbour(spark):
     cells = [(x, y, z) for x in range(8) for y in range(8) for z in range(8)]
     df = hilbert.hilbert_index(spark.createDataFrame(cells, "x int, y int, z int"), ["x", "y", "z"], "at", 3)
